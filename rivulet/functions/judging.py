@@ -16,7 +16,7 @@ Two tiers keep the common case inside the JVM:
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -63,8 +63,35 @@ def is_canonical(value: Column | str) -> Column:
     return F.coalesce(v.rlike(URL_FIRST) | v.rlike(SCORE_FIRST), F.lit(False))
 
 
+def with_verdict_columns(df: DataFrame, value: str, prefix: str = "") -> DataFrame:
+    """Add ``url``, ``page_score`` and ``reason`` judged from column ``value``.
+
+    The two fast-path matches are computed once, in their own projection,
+    and the Python UDF only receives payloads neither of them matched.
+    """
+    v = F.col(value)
+    m1, m2, raw = "_jv_url_first", "_jv_score_first", "_jv_score"
+    staged = df.withColumns({m1: F.coalesce(v.rlike(URL_FIRST), F.lit(False)),
+                             m2: F.coalesce(v.rlike(SCORE_FIRST), F.lit(False))})
+    staged = staged.withColumns({
+        "_jv_url": F.when(F.col(m1), F.regexp_extract(v, URL_FIRST, 1))
+                    .when(F.col(m2), F.regexp_extract(v, SCORE_FIRST, 2)),
+        raw: F.when(F.col(m1), F.regexp_extract(v, URL_FIRST, 2))
+              .when(F.col(m2), F.regexp_extract(v, SCORE_FIRST, 1)).cast("bigint"),
+        "_jv_slow": _judge_slow(F.when(v.isNotNull() & ~F.col(m1) & ~F.col(m2), v)),
+    })
+    fast = F.col(m1) | F.col(m2)
+    ok = fast & F.col(raw).between(P.INT32_MIN, P.INT32_MAX)
+    return (staged.withColumns({
+        prefix + "url": F.when(ok, F.col("_jv_url")).when(~fast, F.col("_jv_slow.url")),
+        prefix + "page_score": F.when(ok, F.col(raw).cast("int")).when(~fast, F.col("_jv_slow.page_score")),
+        prefix + "reason": F.when(v.isNull(), F.lit(P.MALFORMED)).when(ok, F.lit(None).cast("string"))
+                            .when(fast, F.lit(P.BAD_TYPE)).otherwise(F.col("_jv_slow.reason")),
+    }).drop(m1, m2, raw, "_jv_url", "_jv_slow"))
+
+
 def judge_payload(value: Column | str) -> Column:
-    """Judge each payload; see :mod:`rivulet.functions.payload` for the rules."""
+    """Judge each payload as one column expression (see :func:`with_verdict_columns`)."""
     v = F.col(value) if isinstance(value, str) else value
     url_first = v.rlike(URL_FIRST)
     score_first = v.rlike(SCORE_FIRST)

@@ -15,20 +15,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.functions.judging import judge_payload
+from rivulet.functions.judging import with_verdict_columns
 
 REVIEW_COLUMNS = ["url", "page_score", "sentiment", "processing_time"]
 
 
 def with_verdict(df: DataFrame, value: str = "value") -> DataFrame:
     """Add ``url``, ``page_score`` (INT) and ``reason`` judged from ``value``."""
-    return (df.withColumn("_verdict", judge_payload(value))
-              .withColumns({
-                  "url": F.col("_verdict.url"),
-                  "page_score": F.col("_verdict.page_score"),
-                  "reason": F.col("_verdict.reason"),
-              })
-              .drop("_verdict"))
+    return with_verdict_columns(df, value)
 
 
 def clean_line(value: str = "value", line_no: str = "line_no"):
@@ -42,29 +36,33 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     return with_verdict(lines.withColumn("_clean", clean_line()), "_clean").drop("_clean")
 
 
-def distinct_messages(messages: DataFrame, judged: bool = True) -> DataFrame:
+MESSAGE_FIELDS = ("publish_time", "region")
+VERDICT_FIELDS = ("url", "page_score", "reason")
+
+
+def distinct_messages(messages: DataFrame, fields=MESSAGE_FIELDS, judged: bool = True) -> DataFrame:
     """One row per ``msg_id``: the message and how it was delivered.
 
-    Columns: msg_id, publish_time, region, value, first_received, deliveries,
-    and with ``judged`` also url, page_score, reason.  A message id always
-    carries the same publish time, region and payload, so any delivery's
-    values stand for all.  Columns a caller does not use are pruned, the
-    payload included.
+    Columns: msg_id, the requested ``fields`` of the message (any of
+    publish_time, region, value), first_received, deliveries, and with
+    ``judged`` also url, page_score and reason.  The message's fields are
+    those of its earliest delivery (deliveries at the same instant are
+    copies).  Only the requested fields enter the shuffle: payloads are
+    judged before it, so the raw text travels only when asked for.
     """
     df = with_verdict(messages) if judged else messages
-    extra = ["url", "page_score", "reason"] if judged else []
-    return (df.groupBy("msg_id")
-              .agg(F.any_value("publish_time").alias("publish_time"),
-                   F.any_value("region").alias("region"),
-                   F.any_value("value").alias("value"),
-                   F.min("received_at").alias("first_received"),
-                   F.count(F.lit(1)).alias("deliveries"),
-                   *[F.any_value(c).alias(c) for c in extra]))
+    fields = list(fields) + (list(VERDICT_FIELDS) if judged else [])
+    aggs = [F.min("received_at").alias("first_received"), F.count(F.lit(1)).alias("deliveries")]
+    if fields:
+        aggs.insert(0, F.min_by(F.struct(*fields), "received_at").alias("_first"))
+    out = df.groupBy("msg_id").agg(*aggs)
+    return out.select("msg_id", *[F.col(f"_first.{f}").alias(f) for f in fields],
+                      "first_received", "deliveries")
 
 
-def valid_messages(messages: DataFrame) -> DataFrame:
+def valid_messages(messages: DataFrame, fields=MESSAGE_FIELDS) -> DataFrame:
     """Distinct messages whose payload is accepted."""
-    return distinct_messages(messages).where(F.col("reason").isNull())
+    return distinct_messages(messages, fields).where(F.col("reason").isNull())
 
 
 def conform(df: DataFrame) -> DataFrame:

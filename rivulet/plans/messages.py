@@ -41,7 +41,7 @@ def _ratio(num, den):
 
 def parse_json_messages(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct message decoded into url and page_score, or its reject reason."""
-    return (parsing.distinct_messages(_messages(spark, root))
+    return (parsing.distinct_messages(_messages(spark, root), fields=())
             .select("msg_id", "url", "page_score", "reason"))
 
 
@@ -98,7 +98,7 @@ def unknown_key_report(spark: SparkSession, root: str) -> DataFrame:
     Canonical payloads hold exactly url and page_score, so only the others
     are read in Python.
     """
-    msgs = parsing.distinct_messages(_messages(spark, root), judged=False)
+    msgs = parsing.distinct_messages(_messages(spark, root), ("publish_time", "value"), judged=False)
     keys = msgs.where(~is_canonical("value")).select(
         "msg_id", "publish_time", F.explode(payload_keys("value")).alias("key_name"))
     return (keys.where(~F.col("key_name").isin("url", "page_score"))
@@ -112,7 +112,7 @@ def unknown_key_report(spark: SparkSession, root: str) -> DataFrame:
 
 def dedupe_messages_frame(spark: SparkSession, root: str) -> DataFrame:
     """The spool compacted to one row per message with its first arrival and delivery count."""
-    return (parsing.distinct_messages(_messages(spark, root), judged=False)
+    return (parsing.distinct_messages(_messages(spark, root), ("publish_time", "region", "value"), judged=False)
             .select("msg_id", "publish_time", "first_received", "region", "value", "deliveries"))
 
 
@@ -161,7 +161,7 @@ def delivery_latency_percentiles(spark: SparkSession, root: str) -> DataFrame:
 
 def message_size_profile(spark: SparkSession, root: str) -> DataFrame:
     """Daily payload sizes per region: volume, median and largest, long and multi-line payloads."""
-    msgs = (parsing.distinct_messages(_messages(spark, root), judged=False)
+    msgs = (parsing.distinct_messages(_messages(spark, root), ("publish_time", "region", "value"), judged=False)
             .select("region", tp.utc_day("publish_time").alias("day"),
                     F.octet_length("value").cast("bigint").alias("size"),
                     F.instr("value", "\n").alias("_lf")))
@@ -334,3 +334,86 @@ def approx_score_quantiles_per_url(spark: SparkSession, root: str, accuracy: int
     return (v.groupBy("url").agg(F.count(F.lit(1)).alias("messages"), q.alias("_q"))
              .select("url", "messages", F.col("_q")[0].cast("int").alias("median_score"),
                      F.col("_q")[1].cast("int").alias("p90_score")))
+
+
+# ---------------------------------------------------------------- planning and anomalies
+
+def hourly_region_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct messages per producer region and UTC hour of publish time."""
+    msgs = parsing.distinct_messages(_messages(spark, root), ("publish_time", "region"), judged=False)
+    return msgs.groupBy("region", tp.utc_hour("publish_time").alias("hour")).agg(
+        F.count(F.lit(1)).alias("messages"))
+
+
+def forecast_messages_per_region(spark: SparkSession, root: str, history_days: int = 7) -> DataFrame:
+    """Hourly message volume per region for the day after the observed history.
+
+    A seasonal-mean forecast: each hour of the next UTC day gets the mean
+    volume of the same hour of day over the last ``history_days`` observed
+    days (hours without messages count as zero), scaled by the ratio of the
+    last day's volume to the mean daily volume of that window.  The
+    producer's configured hourly capacity (qps x 3600, 0 when disabled) is
+    given alongside.
+    """
+    vol = hourly_region_volume(spark, root).withColumns({
+        "day": tp.utc_day("hour"), "hod": F.hour(F.from_utc_timestamp("hour", "UTC"))})
+    last_day = vol.agg(F.max("day").alias("_last")).withColumn("_k", F.lit(1))
+    recent = (vol.withColumn("_k", F.lit(1)).join(F.broadcast(last_day), "_k")
+                 .where(F.datediff("_last", "day") < history_days))
+    per_hod = recent.groupBy("region", "hod", "_last").agg(F.sum("messages").alias("_sum"))
+    per_region = recent.groupBy("region").agg(
+        F.sum("messages").alias("_total"),
+        F.sum(F.when(F.col("day") == F.col("_last"), F.col("messages")).otherwise(0)).alias("_last_total"))
+    hods = F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hod")
+    grid = per_region.select("region", "_total", "_last_total", hods)
+    days = float(history_days)
+    base = grid.join(per_hod.drop("_last"), [grid["region"].eqNullSafe(per_hod["region"]),
+                                              grid["hod"] == per_hod["hod"]], "left").select(
+        grid["region"], grid["hod"], "_total", "_last_total", F.coalesce("_sum", F.lit(0)).alias("_sum"))
+    base = base.withColumn("_k", F.lit(1)).join(F.broadcast(last_day), "_k")
+    trend = F.when(F.col("_total") > 0, F.col("_last_total") * days / F.col("_total")).otherwise(F.lit(1.0))
+    producers = read_table(spark, root, PRODUCERS).select(
+        F.col("region").alias("_region"),
+        F.when(F.col("enabled"), F.col("qps").cast("bigint") * 3600).otherwise(F.lit(0).cast("bigint"))
+         .alias("hourly_capacity"))
+    out = base.select(
+        "region",
+        tp.add_micros(F.timestamp_micros(F.unix_micros(F.to_utc_timestamp(F.col("_last").cast("timestamp"), "UTC"))
+                                         + F.col("hod") * tp.MICROS_PER_HOUR), tp.MICROS_PER_DAY).alias("hour"),
+        (F.col("_sum") / days * trend).alias("forecast_messages"),
+        (F.col("_sum") / days).alias("seasonal_mean"))
+    return (out.join(F.broadcast(producers), out["region"] == producers["_region"], "left")
+               .drop("_region"))
+
+
+def anomalous_url_activity(spark: SparkSession, root: str, z: float = 3.0, min_messages: int = 5) -> DataFrame:
+    """Page-hours whose review volume or positive share departs from the page's own baseline.
+
+    Baseline per page: mean and standard deviation of its hourly volume over
+    the hours it was reviewed, and its overall positive share.  A page-hour
+    is flagged when it has at least ``min_messages`` reviews and either its
+    volume is ``z`` standard deviations above the mean (a burst, as in
+    review bombing) or its positive count is ``z`` binomial standard
+    deviations away from what the page's share predicts.
+    """
+    v = _valid(spark, root)
+    hourly = v.groupBy("url", tp.utc_hour("publish_time").alias("hour")).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count(F.when(F.col("page_score") > sentiment.THRESHOLD, 1)).alias("positive"))
+    base = hourly.groupBy("url").agg(
+        F.avg("messages").alias("baseline_mean"), F.stddev_pop("messages").alias("baseline_std"),
+        (F.sum("positive") / F.sum("messages")).alias("baseline_share"))
+    j = hourly.join(base, "url")
+    volume_z = F.when(F.col("baseline_std") > 0,
+                      (F.col("messages") - F.col("baseline_mean")) / F.col("baseline_std"))
+    expected = F.col("messages") * F.col("baseline_share")
+    spread = F.sqrt(F.col("messages") * F.col("baseline_share") * (1 - F.col("baseline_share")))
+    share_z = F.when(spread > 0, (F.col("positive") - expected) / spread)
+    scored = j.select("url", "hour", "messages", "positive",
+                      (F.col("positive") / F.col("messages")).alias("positive_share"),
+                      "baseline_mean", "baseline_share", volume_z.alias("volume_z"), share_z.alias("share_z"))
+    burst = F.coalesce(F.col("volume_z") >= z, F.lit(False))
+    shift = F.coalesce(F.abs(F.col("share_z")) >= z, F.lit(False))
+    return (scored.where((F.col("messages") >= min_messages) & (burst | shift))
+                  .withColumn("reason", F.when(burst & shift, F.lit("volume_and_mix"))
+                                         .when(burst, F.lit("volume")).otherwise(F.lit("score_mix"))))
