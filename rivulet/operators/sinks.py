@@ -122,9 +122,37 @@ def write_windowed_files(df: DataFrame, folder: str) -> None:
        .write.mode("append").partitionBy("window_start_ms").text(out))
 
 
+class listing_parallelism:
+    """Temporarily cap the tasks Spark starts to list a folder with many window subfolders.
+
+    Partition discovery lists folders in a Spark job with one task per
+    folder (up to 10,000), which costs more than the listing itself when
+    the folders are small.
+    """
+
+    KEY = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+    def __init__(self, spark: SparkSession, tasks: int | None = None):
+        self.spark = spark
+        self.tasks = tasks or max(8, spark.sparkContext.defaultParallelism * 4)
+
+    def __enter__(self):
+        self.old = self.spark.conf.get(self.KEY, None)
+        self.spark.conf.set(self.KEY, str(self.tasks))
+        return self
+
+    def __exit__(self, *exc):
+        if self.old is None:
+            self.spark.conf.unset(self.KEY)
+        else:
+            self.spark.conf.set(self.KEY, self.old)
+        return False
+
+
 def read_windowed_files(spark: SparkSession, folder: str) -> DataFrame:
     """Lines written by :func:`write_windowed_files`: window_start and line."""
-    df = spark.read.text(folder)
+    with listing_parallelism(spark):
+        df = spark.read.text(folder)
     return df.select(F.timestamp_millis(F.col("window_start_ms").cast("bigint")).alias("window_start"),
                      F.col("value").alias("line"))
 

@@ -143,42 +143,74 @@ def stream_to_keyed_table(messages: DataFrame, folder: str, checkpoint: str,
     return _start(messages.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
-def stream_to_files(messages: DataFrame, folder: str, checkpoint: str,
-                    name: str | None = udfs.SENTIMENT_LABELER, catalog: DataFrame | None = None,
-                    clock: dt.datetime | None = None, window: str = "1 minute",
-                    lateness: str = "1 minute", trigger: dict | None = None) -> StreamingQuery:
-    """Archive labelled messages as JSON lines in one folder per one-minute event-time window.
+def _archive_rows(messages: DataFrame, name, catalog, clock, window: str, lateness: str) -> DataFrame:
+    """Kept, labelled messages as ``(window_start_ms, value)`` archive lines.
 
     The watermark (largest publish time seen, minus the lateness) drops a
     message once its window plus the lateness has passed.  De-duplication
     by ``(window, msg_id)`` is the stateful step that applies it; it also
-    drops redeliveries, and its state holds keys only.  Each micro-batch
-    writes one pane per window it touches, ``window_start_ms=<ms>/pane=<batch>/``,
-    replacing just that pane on a retry, so a restart never rewrites
-    committed panes.  An invalid message stops the stream.
+    drops redeliveries, and its state holds keys only.  An invalid message
+    stops the stream.
     """
-    clock = _clock(clock)
     valid = parsing.require_valid(parsing.with_verdict(messages), "message")
     keyed = (valid.withWatermark("publish_time", lateness)
                   .withColumn("window", F.window("publish_time", window))
                   .dropDuplicates(["window", "msg_id"]))
-    rows = udfs.apply_named_udf(parsing.conform(keyed), name, catalog, clock)
-    out = rows.select((F.unix_micros(F.col("window.start")) / 1000).cast("bigint").alias("window_start_ms"),
-                      review_json().alias("value"))
+    rows = udfs.apply_named_udf(parsing.conform(keyed), name, catalog, _clock(clock))
+    return rows.select((F.unix_micros(F.col("window.start")) / 1000).cast("bigint").alias("window_start_ms"),
+                       review_json().alias("value"))
+
+
+def stream_to_files(messages: DataFrame, folder: str, checkpoint: str | None = None,
+                    name: str | None = udfs.SENTIMENT_LABELER, catalog: DataFrame | None = None,
+                    clock: dt.datetime | None = None, window: str = "1 minute",
+                    lateness: str = "1 minute", trigger: dict | None = None,
+                    writers_per_window: int = 1) -> StreamingQuery:
+    """Archive labelled messages as JSON lines in one folder per one-minute event-time window.
+
+    Spark's file sink writes ``window_start_ms=<ms>/`` folders and records
+    each batch's files in its manifest, so a restart from the checkpoint
+    (kept inside the output folder by default) never rewrites or duplicates
+    committed files.  Rows are clustered by window before writing, so each
+    window gets ``writers_per_window`` files per batch; raise it for minutes
+    too busy for one writer.
+    """
+    rows = _archive_rows(messages, name, catalog, clock, window, lateness)
+    salt = F.pmod(F.xxhash64("value"), F.lit(writers_per_window))
+    writer = (rows.repartition("window_start_ms", salt).writeStream.outputMode("append")
+                  .format("text").partitionBy("window_start_ms").option("path", folder))
+    return _start(writer, checkpoint or f"{folder.rstrip('/')}/_checkpoint", trigger)
+
+
+def stream_to_panes(messages: DataFrame, folder: str, checkpoint: str,
+                    name: str | None = udfs.SENTIMENT_LABELER, catalog: DataFrame | None = None,
+                    clock: dt.datetime | None = None, window: str = "1 minute",
+                    lateness: str = "1 minute", trigger: dict | None = None) -> StreamingQuery:
+    """Archive as :func:`stream_to_files`, keeping each firing (pane) in its own folder.
+
+    A pane is one window's rows emitted by one micro-batch; it is written
+    to ``window_start_ms=<ms>/pane=<batch>/``, and a retried batch replaces
+    exactly its own panes.
+    """
+    rows = _archive_rows(messages, name, catalog, clock, window, lateness)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("pane", F.lit(batch_id))
+        (batch.repartition("window_start_ms")
+              .withColumn("pane", F.lit(batch_id))
               .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
               .partitionBy("window_start_ms", "pane").text(folder))
 
-    return _start(out.writeStream.outputMode("append").foreachBatch(write), checkpoint, trigger)
+    return _start(rows.writeStream.outputMode("append").foreachBatch(write), checkpoint, trigger)
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """Archive lines with their window and pane: window_start, pane (batch id), line."""
-    df = spark.read.text(folder)
-    return df.select(F.timestamp_millis(F.col("window_start_ms").cast("bigint")).alias("window_start"),
-                     F.col("pane").cast("bigint").alias("pane"), F.col("value").alias("line"))
+    """Archive lines: window_start and line (and pane, for a pane archive)."""
+    with sinks.listing_parallelism(spark):
+        df = spark.read.text(folder)
+    cols = [F.timestamp_millis(F.col("window_start_ms").cast("bigint")).alias("window_start")]
+    if "pane" in df.columns:
+        cols.append(F.col("pane").cast("bigint").alias("pane"))
+    return df.select(*cols, F.col("value").alias("line"))
 
 
 def sentiment_counts_per_window(messages: DataFrame, table_path: str, checkpoint: str,
