@@ -60,22 +60,37 @@ def validate_message_templates(spark: SparkSession, root: str) -> DataFrame:
 def render_payloads(producers: DataFrame, templates: DataFrame, start: dt.datetime,
                     duration_s: int, seed: int) -> DataFrame:
     """Rendered messages: region, seq, publish_time, value for every enabled, valid producer."""
-    usable = template_checks(templates).where(F.col("problem").isNull())
-    lo, hi = _bounds(F.col("body"))
-    prepared = (producers.where(F.col("enabled"))
-                .join(usable.select("template_id", "body"), "template_id")
-                .select("region", F.col("qps").cast("bigint").alias("qps"),
-                        (F.col("qps").cast("bigint") * duration_s).alias("n"),
-                        F.split(F.col("body"), PLACEHOLDER, -1).alias("_lits"),
-                        lo.alias("_lo"), hi.alias("_hi")))
+    prepared = prepared_producers(producers, templates, duration_s)
     # Two-level explosion: chunks first, spread over tasks, then the rows of each chunk.
     chunks = prepared.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"),
                                                                 F.floor((F.col("n") - 1) / CHUNK).cast("bigint"))))
     chunks = chunks.where(F.col("n") > 0).repartition("region", "_chunk")
     rows = chunks.withColumn("seq", F.explode(F.sequence(
         F.col("_chunk") * CHUNK, F.least(F.col("_chunk") * CHUNK + CHUNK, F.col("n")) - 1)))
+    return rows.select("region", "seq", publish_time(start, "seq", "qps").alias("publish_time"),
+                       rendered_value(seed).alias("value"))
+
+
+def prepared_producers(producers: DataFrame, templates: DataFrame, duration_s: int) -> DataFrame:
+    """Enabled producers with a usable template: region, qps, n, template pieces and bounds."""
+    usable = template_checks(templates).where(F.col("problem").isNull())
+    lo, hi = _bounds(F.col("body"))
+    return (producers.where(F.col("enabled"))
+            .join(usable.select("template_id", "body"), "template_id")
+            .select("region", F.col("qps").cast("bigint").alias("qps"),
+                    (F.col("qps").cast("bigint") * duration_s).alias("n"),
+                    F.split(F.col("body"), PLACEHOLDER, -1).alias("_lits"),
+                    lo.alias("_lo"), hi.alias("_hi")))
+
+
+def publish_time(start: dt.datetime, seq: str, qps: str):
+    """T + seq / qps seconds, in whole microseconds."""
     start_us = int(start.timestamp() * 1_000_000)
+    return F.timestamp_micros(F.lit(start_us) + F.floor(F.col(seq) * 1_000_000 / F.col(qps)).cast("bigint"))
+
 
+def rendered_value(seed: int):
+    """The template with each placeholder replaced by its seeded draw from [lo, hi]."""
     def draw(i):
         span = (F.col("_hi")[i] - F.col("_lo")[i] + 1).cast("decimal(38,0)")
         h = F.xxhash64(F.lit(seed), F.col("region"), F.col("seq"), i).cast("decimal(38,0)")
@@ -83,11 +98,7 @@ def render_payloads(producers: DataFrame, templates: DataFrame, start: dt.dateti
 
     pieces = F.transform(F.col("_lits"), lambda lit, i: F.concat(
         lit, F.when(i < F.size("_lo"), draw(i)).otherwise(F.lit(""))))
-    return rows.select(
-        "region", "seq",
-        F.timestamp_micros(F.lit(start_us) + F.floor(F.col("seq") * 1_000_000 / F.col("qps")).cast("bigint"))
-         .alias("publish_time"),
-        F.array_join(pieces, "").alias("value"))
+    return F.array_join(pieces, "")
 
 
 def generate_reviews(spark: SparkSession, root: str, start: dt.datetime = DEFAULT_START,
