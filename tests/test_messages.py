@@ -110,3 +110,18 @@ def test_top_urls_per_day_brute_force(spark, root, messages):
             expected[(day, rank)] = (url, -neg)
     got = {(r.day, r.rank): (r.url, r.messages) for r in M.top_urls_per_day(spark, root).collect()}
     assert got == expected
+
+
+def test_approx_distinct_urls_within_bounds(spark, root):
+    from pyspark.sql import functions as F
+
+    from rivulet.functions import timeparts as tp
+
+    approx = M.approx_distinct_urls_per_hour(spark, root)
+    exact = M._valid(spark, root).groupBy(tp.utc_hour("publish_time").alias("hour")).agg(
+        F.count_distinct("url").alias("n"))
+    for r in approx.join(exact, "hour").collect():
+        if r.n <= 100:
+            assert r.approx_urls == r.n
+        else:
+            assert abs(r.approx_urls - r.n) <= 0.15 * r.n
