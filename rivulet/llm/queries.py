@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import exact_dedup, license_scan, mixing, near_dedup, pieces, quality, sharding, toxicity
+from . import exact_dedup, license_scan, mixing, near_dedup, pieces, quality, recompression, sharding, toxicity
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,6 +65,11 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
             .select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "shards"))
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove passages of 50 words and more that an earlier document has too."""
+    return recompression.remove_repeats(documents(spark, folder)).drop("kept_text")
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Which document stays of each group with equal text, apart from the case of A-Z."""
     return (exact_dedup.exact_groups(documents(spark, folder))
