@@ -113,54 +113,69 @@ def window_symbols(words: np.ndarray, offsets: np.ndarray, width: int = WINDOW)
     return at, hashes, np.where(known_by == _NONE, hashes, known_by)
 
 
-def _lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), values.view(np.int64))
+def stretches(at: np.ndarray, hashes: np.ndarray, known_by: np.ndarray, width: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
+    """Which windows begin a stretch, and for every window the hash of its stretch.
+
+    A stretch is up to `width` windows in a row that are known by one symbol. Its first and last window and
+    its length settle all its words.
+    """
+    goes_on = np.append(False, (at[1:] == at[:-1] + 1) & (known_by[1:] == known_by[:-1]))[:len(at)]
+    place = np.arange(len(at))
+    run = np.maximum.accumulate(np.where(goes_on, 0, place))
+    begins = (place - run) % width == 0
+    firsts = np.flatnonzero(begins)
+    length = np.diff(np.append(firsts, len(at)))
+    content = mix(hashes[firsts] * _U(0x9E3779B97F4A7C15) + mix(hashes[firsts + length - 1] + length.astype(np.uint64)) + known_by[firsts])
+    return begins, np.repeat(content, length)
 
 
-def _unique_per_text(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    parts = [np.unique(p) for p in np.split(values, np.cumsum(counts)[:-1])]
-    return np.concatenate([*parts, values[:0]]), np.array([len(p) for p in parts], np.int64)
+def _lists(parts: list[np.ndarray]) -> pa.ListArray:
+    flat = np.concatenate([*parts, np.zeros(0, np.uint64)])
+    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, parts)], dtype=np.int32), flat.view(np.int64))
 
 
-def _digest(words: list[bytes]) -> str:
-    return sha256(b" ".join(words)).hexdigest()
+def _among(values: np.ndarray, wanted: pa.Scalar) -> np.ndarray:
+    return np.isin(values, np.array(wanted.as_py() or [], np.int64).view(np.uint64))
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's number of words, digest, and the symbols that its windows are known by."""
+    """Each text's number of words, digest, and its stretches with the symbols that they are known by."""
     for part, body, offsets in slices(batches):
         starts, ends, firsts = word_spans(body, offsets)
-        at, _, known_by = window_symbols(Spans(body).hash(starts, ends), firsts)
-        names, counts = _unique_per_text(known_by, np.diff(np.searchsorted(at, firsts)))
-        digests = [_digest(body[a:b].tobytes().split()) for a, b in zip(offsets, offsets[1:], strict=False)]
-        yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(np.diff(firsts), pa.int64()), pa.array(digests), _lists(names, counts)],
-                                         ["doc_id", "n_words", "digest", "symbols"])
+        at, hashes, known_by = window_symbols(Spans(body).hash(starts, ends), firsts)
+        begins, content = stretches(at, hashes, known_by)
+        cuts = np.searchsorted(at[begins], firsts)[1:-1]
+        digests = [sha256(b" ".join(body[a:b].tobytes().split())).hexdigest() for a, b in zip(offsets, offsets[1:], strict=False)]
+        yield pa.RecordBatch.from_arrays(
+            [part.column("doc_id"), pa.array(np.diff(firsts), pa.int64()), pa.array(digests),
+             _lists(np.split(known_by[begins], cuts)), _lists(np.split(content[begins], cuts))],
+            ["doc_id", "n_words", "digest", "symbols", "stretches"])
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The windows, as hashes, that are known by one of the text's shared symbols."""
+    """The windows, as hashes, of the text's open stretches."""
     for part, body, offsets in slices(batches):
         starts, ends, firsts = word_spans(body, offsets)
         at, hashes, known_by = window_symbols(Spans(body).hash(starts, ends), firsts)
+        _, content = stretches(at, hashes, known_by)
         cuts = np.searchsorted(at, firsts)
-        kept = [hashes[a:b][np.isin(known_by[a:b], np.array(shared.as_py(), np.int64).view(np.uint64))]
-                for a, b, shared in zip(cuts, cuts[1:], part.column("shared"), strict=False)]
-        kept = [np.unique(k) for k in kept]
-        yield pa.RecordBatch.from_arrays([part.column("doc_id"), _lists(np.concatenate([*kept, hashes[:0]]), np.array([len(k) for k in kept]))],
-                                         ["doc_id", "windows"])
+        found = [np.unique(hashes[a:b][_among(content[a:b], wanted)])
+                 for a, b, wanted in zip(cuts, cuts[1:], part.column("open"), strict=False)]
+        yield pa.RecordBatch.from_arrays([part.column("doc_id"), _lists(found)], ["doc_id", "windows"])
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The texts without the words of their repeated windows."""
     for part, body, offsets in slices(batches):
         starts, ends, firsts = word_spans(body, offsets)
-        at, hashes = windows(Spans(body).hash(starts, ends), firsts, WINDOW)
+        at, hashes, known_by = window_symbols(Spans(body).hash(starts, ends), firsts)
+        _, content = stretches(at, hashes, known_by)
         cuts = np.searchsorted(at, firsts)
         texts, counts = [], []
-        for i, repeated in enumerate(part.column("repeated")):
+        for i, (copied, repeated) in enumerate(zip(part.column("copied"), part.column("repeated"), strict=True)):
             n = firsts[i + 1] - firsts[i]
             own = slice(cuts[i], cuts[i + 1])
-            hit = at[own][np.isin(hashes[own], np.array(repeated.as_py(), np.int64).view(np.uint64))] - firsts[i]
+            hit = at[own][_among(content[own], copied) | _among(hashes[own], repeated)] - firsts[i]
             cover = np.bincount(hit, minlength=n + 1) - np.bincount(hit + WINDOW, minlength=n + 1)[:n + 1]
             removed = np.cumsum(cover)[:n] > 0
             words = body[offsets[i]:offsets[i + 1]].tobytes().split()
@@ -170,12 +185,33 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["doc_id", "n_removed", "kept_text"])
 
 
-def _in_two_documents(rows: DataFrame, key: str) -> DataFrame:
-    """Keys of rows (key, doc_id) that more than one document has, with the smallest of these."""
-    return (rows.groupBy(key).agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+def _in_two_documents(rows: DataFrame, key: str, id: str = "doc_id") -> DataFrame:
+    """Keys of rows for which there are two ids, with the smallest of these."""
+    return (rows.groupBy(key).agg(F.min(id).alias("first_id"), F.max(id).alias("last_id"))
             .where("first_id < last_id").select(key, "first_id"))
 
 
+def _repeats(read: DataFrame, texts: DataFrame) -> DataFrame:
+    """For each document, the stretches that an earlier one has as a whole (copied) and other repeated windows.
+
+    A stretch that is known by a shared symbol needs no closer look where an earlier document has the same one.
+    Only the first document of each distinct stretch compares windows, and only with others of that symbol.
+    """
+    found = read.select("doc_id", F.explode(F.arrays_zip("symbols", "stretches")).alias("x")).select("doc_id", "x.*")
+    found = found.toDF("doc_id", "symbol", "stretch")
+    shared = found.join(_in_two_documents(found.select("doc_id", "symbol"), "symbol").select("symbol"), "symbol").checkpoint()
+    copied = (shared.join(_in_two_documents(shared, "stretch"), "stretch").where("doc_id > first_id")
+              .groupBy("doc_id").agg(F.collect_set("stretch").alias("copied")))
+    distinct = shared.groupBy("symbol", "stretch").agg(F.min("doc_id").alias("doc_id"))
+    to_compare = distinct.join(_in_two_documents(distinct, "symbol").select("symbol"), "symbol")
+    to_compare = to_compare.groupBy("doc_id").agg(F.collect_set("stretch").alias("open"))
+    windows = map_texts(texts.join(to_compare, "doc_id"), _compare, "doc_id long, windows array<long>").checkpoint()
+    windows = windows.select("doc_id", F.explode("windows").alias("window"))
+    repeated = (windows.join(_in_two_documents(windows, "window"), "window").where("doc_id > first_id")
+                .groupBy("doc_id").agg(F.collect_set("window").alias("repeated")))
+    return copied.join(repeated, "doc_id", "full")
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Remove from every row of docs (doc_id, text) the passages that a document with a smaller doc_id has too.
 
@@ -189,19 +225,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     (of the kept words, joined by single spaces).
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
-    read = map_texts(texts, _read, "doc_id long, n_words long, digest string, symbols array<long>").checkpoint()
+    read = map_texts(texts, _read, "doc_id long, n_words long, digest string, symbols array<long>, stretches array<long>").checkpoint()
     firsts = read.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-    long = read.where(F.col("n_words") >= WINDOW).join(firsts.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-    symbols = long.select("doc_id", F.explode("symbols").alias("symbol"))
-    shared = symbols.join(_in_two_documents(symbols, "symbol"), "symbol").groupBy("doc_id").agg(F.collect_set("symbol").alias("shared"))
-    found = map_texts(texts.join(shared, "doc_id"), _compare, "doc_id long, windows array<long>").checkpoint()
-    found = found.select("doc_id", F.explode("windows").alias("window"))
-    repeated = (found.join(_in_two_documents(found, "window"), "window").where("doc_id > first_id")
-                .groupBy("doc_id").agg(F.collect_set("window").alias("repeated")))
-    changed = map_texts(texts.join(repeated, "doc_id"), _remove, "doc_id long, n_removed long, kept_text string")
+    unlike = read.where(F.col("n_words") >= WINDOW).join(firsts.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
+    changed = map_texts(texts.join(_repeats(unlike, texts), "doc_id"), _remove, "doc_id long, n_removed long, kept_text string")
 
     copy = (F.col("n_words") >= WINDOW) & (F.col("doc_id") > F.col("first_id"))
     kept = F.when(copy, "").otherwise(F.col("kept_text"))
-    return (read.drop("symbols").join(firsts, "digest").join(changed.dropDuplicates(["doc_id"]), "doc_id", "left")
+    return (read.drop("symbols", "stretches").join(firsts, "digest").join(changed.dropDuplicates(["doc_id"]), "doc_id", "left")
             .select("doc_id", "n_words", F.when(copy, F.col("n_words")).otherwise(F.coalesce("n_removed", F.lit(0))).alias("n_removed"),
                     F.nullif(kept, F.lit("")).alias("kept_text"), F.coalesce(F.sha2(kept, 256), "digest").alias("kept_sha256")))
