@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import linked_groups
-from .text import LOWER, Spans, map_texts, mix, owners, slices, windows, word_spans
+from .text import LOWER, Spans, join_texts, map_texts, mix, owners, slices, windows, word_spans
 
 BANDS, ROWS = 30, 6
 HUBS = 8
@@ -125,8 +125,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, ba
     shared = members.groupBy("bucket").count().where("count > 1").select("bucket")
     members = members.join(shared, "bucket").checkpoint()
 
-    candidates = members.select("doc_id").distinct()
-    sets = map_texts(docs.select(F.col("doc_id").cast("long"), "text").join(candidates, "doc_id", "left_semi"), _sets(width),
+    candidates = members.select("doc_id").distinct().checkpoint()
+    sets = map_texts(join_texts(docs.select(F.col("doc_id").cast("long"), "text"), candidates), _sets(width),
                      "doc_id long, shingles array<long>").dropDuplicates(["doc_id"]).checkpoint()
 
     members = members.withColumn("label", F.col("doc_id"))

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .text import Spans, map_texts, mix, owners, slices, windows, word_spans
+from .text import Spans, join_texts, map_texts, mix, owners, slices, windows, word_spans
 
 WINDOW = 50
 ROUNDS = 8
@@ -204,12 +204,12 @@ def _repeats(read: DataFrame, texts: DataFrame) -> DataFrame:
               .groupBy("doc_id").agg(F.collect_set("stretch").alias("copied")))
     distinct = shared.groupBy("symbol", "stretch").agg(F.min("doc_id").alias("doc_id"))
     to_compare = distinct.join(_in_two_documents(distinct, "symbol").select("symbol"), "symbol")
-    to_compare = to_compare.groupBy("doc_id").agg(F.collect_set("stretch").alias("open"))
-    windows = map_texts(texts.join(to_compare, "doc_id"), _compare, "doc_id long, windows array<long>").checkpoint()
+    to_compare = to_compare.groupBy("doc_id").agg(F.collect_set("stretch").alias("open")).checkpoint()
+    windows = map_texts(join_texts(texts, to_compare), _compare, "doc_id long, windows array<long>").checkpoint()
     windows = windows.select("doc_id", F.explode("windows").alias("window"))
     repeated = (windows.join(_in_two_documents(windows, "window"), "window").where("doc_id > first_id")
                 .groupBy("doc_id").agg(F.collect_set("window").alias("repeated")))
-    return copied.join(repeated, "doc_id", "full")
+    return copied.join(repeated, "doc_id", "full").checkpoint()
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -217,21 +217,15 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     A word goes when it lies in a window of 50 consecutive words that also starts in such a document. Words are
     split at ASCII white space and compared unchanged; windows are judged on the input, not on what is left. Null,
-    empty and short texts keep all words. Documents with the same words are settled by their digest, and only the
-    first of them is searched. Rows with a null doc_id are left out, rows that repeat an id count as one document
+    empty and short texts keep all words. Rows with a null doc_id are left out, rows that repeat an id count as one document
     and are judged alike; other columns are ignored.
 
-    Returns doc_id, n_words, n_removed, kept_text (null where nothing is removed or nothing is left) and kept_sha256
+    Returns doc_id, n_words, n_removed, kept_text (null where nothing is removed) and kept_sha256
     (of the kept words, joined by single spaces).
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
     read = map_texts(texts, _read, "doc_id long, n_words long, digest string, symbols array<long>, stretches array<long>").checkpoint()
-    firsts = read.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-    unlike = read.where(F.col("n_words") >= WINDOW).join(firsts.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-    changed = map_texts(texts.join(_repeats(unlike, texts), "doc_id"), _remove, "doc_id long, n_removed long, kept_text string")
-
-    copy = (F.col("n_words") >= WINDOW) & (F.col("doc_id") > F.col("first_id"))
-    kept = F.when(copy, "").otherwise(F.col("kept_text"))
-    return (read.drop("symbols", "stretches").join(firsts, "digest").join(changed.dropDuplicates(["doc_id"]), "doc_id", "left")
-            .select("doc_id", "n_words", F.when(copy, F.col("n_words")).otherwise(F.coalesce("n_removed", F.lit(0))).alias("n_removed"),
-                    F.nullif(kept, F.lit("")).alias("kept_text"), F.coalesce(F.sha2(kept, 256), "digest").alias("kept_sha256")))
+    changed = map_texts(join_texts(texts, _repeats(read, texts)), _remove, "doc_id long, n_removed long, kept_text string")
+    return (read.drop("symbols", "stretches").join(changed.dropDuplicates(["doc_id"]), "doc_id", "left")
+            .select("doc_id", "n_words", F.coalesce("n_removed", F.lit(0)).alias("n_removed"), "kept_text",
+                    F.coalesce(F.sha2("kept_text", 256), "digest").alias("kept_sha256")))

@@ -12,10 +12,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 1 << 20
 BATCH_BYTES = 8 << 20
+BROADCAST_IDS = 1_000_000
 
 _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15
@@ -33,6 +35,16 @@ def map_texts(docs: DataFrame, function: Callable, schema: str | StructType) ->
     return docs.mapInArrow(function, schema)
 
 
+def join_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Join docs to wanted by doc_id. While its ids are few enough to broadcast, texts of others are not shuffled.
+
+    wanted is counted first, so it should be stored.
+    """
+    if wanted.count() <= BROADCAST_IDS:
+        docs = docs.join(F.broadcast(wanted.select("doc_id")), "doc_id", "left_semi")
+    return docs.join(wanted, "doc_id")
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Iterator[tuple]:
     """(rows, bytes, offsets) for runs of rows whose texts hold at most `limit` bytes, or one row. Null is empty."""
     for batch in batches:
