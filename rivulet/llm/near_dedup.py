@@ -19,7 +19,7 @@ from .components import linked_groups
 from .text import LOWER, Spans, join_texts, map_texts, mix, owners, slices, windows, word_spans
 
 BANDS, ROWS = 30, 6
-HUBS = 8
+MORE_HUBS, MOST_HUBS = 16, 256
 
 _U = np.uint64
 _FRACTION_BITS = _U(40)
@@ -109,9 +109,9 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, ba
     with a null doc_id are left out; other columns are ignored. Repeated rows stay repeated.
 
     Documents with equal sets are one class and are compared once. Signatures are cut into bands, and
-    documents with an equal band meet in a bucket. In every round a few hubs of each bucket are compared
-    with its other members that are not yet in their group, then leave it; rounds end when each bucket
-    lies in one group. So a bucket costs a multiple of its size in each round, and none is cut short. A
+    documents with an equal band meet in a bucket. In every round some hubs of each bucket (one at first, then
+    more) are compared with its members that are not yet in their group, then leave it; rounds end when each
+    bucket lies in one group. So a large group costs a multiple of its size, and no bucket is cut short. A
     linked pair shares no band with a chance of 1 in 9,000 at exactly 80 per cent, far less above.
 
     Returns doc_id, n_shingles, component_id (the smallest doc_id of the group) and kept.
@@ -130,7 +130,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, ba
                      "doc_id long, shingles array<long>").dropDuplicates(["doc_id"]).checkpoint()
 
     members = members.withColumn("label", F.col("doc_id"))
-    links, hubs_each = None, 1
+    groups, hubs_each = docs.sparkSession.createDataFrame([], "item long, group long"), 1
     while True:
         divided = members.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
         members = members.join(divided.select("bucket"), "bucket").checkpoint()
@@ -140,19 +140,15 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, ba
                 .agg(F.min(F.struct("doc_id", "label")).alias("hub")).select("bucket", "hub"))
         pairs = (members.join(hubs, "bucket").where("label != hub.label")
                  .select(F.greatest("doc_id", "hub.doc_id").alias("a"), F.least("doc_id", "hub.doc_id").alias("b")).distinct())
-        found = _verified(pairs, sets, percent)
-        links = (found if links is None else links.union(found)).checkpoint()
-        groups = linked_groups(links)
-        members = (members.join(hubs.select("bucket", "hub.doc_id"), ["bucket", "doc_id"], "left_anti")
-                   .drop("label").join(groups.withColumnRenamed("item", "doc_id").withColumnRenamed("group", "label"), "doc_id", "left")
-                   .select("doc_id", "bucket", F.coalesce("label", "doc_id").alias("label")))
-        hubs_each = HUBS
-
-    grouped = signed.drop("bands").join(classes, same_set, "left")
-    if links is not None:
-        grouped = grouped.join(groups.withColumnRenamed("item", "class_id"), "class_id", "left")
-    else:
-        grouped = grouped.withColumn("group", F.lit(None).cast("long"))
+        links = _verified(pairs, sets, percent).checkpoint()
+        members = members.join(hubs.select("bucket", "hub.doc_id"), ["bucket", "doc_id"], "left_anti")
+        if not links.isEmpty():
+            groups = linked_groups(links.union(groups)).checkpoint()
+            members = (members.drop("label").join(groups.toDF("doc_id", "label"), "doc_id", "left")
+                       .select("doc_id", "bucket", F.coalesce("label", "doc_id").alias("label")))
+        hubs_each = min(hubs_each * MORE_HUBS, MOST_HUBS)
+
+    grouped = signed.drop("bands").join(classes, same_set, "left").join(groups.withColumnRenamed("item", "class_id"), "class_id", "left")
     group = F.coalesce("group", "class_id", "doc_id")
     return grouped.select("doc_id", "n_shingles", group.alias("component_id"), (F.col("doc_id") == group).alias("kept"))
 
