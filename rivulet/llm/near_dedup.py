@@ -121,7 +121,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, ba
     same_set = ["n_shingles", "set_a", "set_b"]
     classes = signed.where("n_shingles > 0").groupBy(*same_set).agg(F.min("doc_id").alias("class_id"))
     members = (signed.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
-               .select("doc_id", F.explode("bands").alias("bucket")).distinct())
+               .dropDuplicates(["doc_id"]).select("doc_id", F.explode("bands").alias("bucket")))
     shared = members.groupBy("bucket").count().where("count > 1").select("bucket")
     members = members.join(shared, "bucket").checkpoint()
 

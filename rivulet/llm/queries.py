@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import exact_dedup, license_scan, mixing, near_dedup, pieces, quality, recompression, sharding, toxicity
+from . import exact_dedup, license_scan, mixing, near_dedup, pieces, quality, recompression, sharding, suffix_dedup, toxicity
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,6 +70,11 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return recompression.remove_repeats(documents(spark, folder)).drop("kept_text")
 
 
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove strings of 50 bytes and more that an earlier document has too."""
+    return suffix_dedup.remove_repeated_bytes(documents(spark, folder)).drop("kept_bytes")
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Which document stays of each group with equal text, apart from the case of A-Z."""
     return (exact_dedup.exact_groups(documents(spark, folder))

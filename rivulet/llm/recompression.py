@@ -129,12 +129,12 @@ def stretches(at: np.ndarray, hashes: np.ndarray, known_by: np.ndarray, width: i
     return begins, np.repeat(content, length)
 
 
-def _lists(parts: list[np.ndarray]) -> pa.ListArray:
+def lists(parts: list[np.ndarray]) -> pa.ListArray:
     flat = np.concatenate([*parts, np.zeros(0, np.uint64)])
     return pa.ListArray.from_arrays(np.cumsum([0, *map(len, parts)], dtype=np.int32), flat.view(np.int64))
 
 
-def _among(values: np.ndarray, wanted: pa.Scalar) -> np.ndarray:
+def among(values: np.ndarray, wanted: pa.Scalar) -> np.ndarray:
     return np.isin(values, np.array(wanted.as_py() or [], np.int64).view(np.uint64))
 
 
@@ -148,7 +148,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digests = [sha256(b" ".join(body[a:b].tobytes().split())).hexdigest() for a, b in zip(offsets, offsets[1:], strict=False)]
         yield pa.RecordBatch.from_arrays(
             [part.column("doc_id"), pa.array(np.diff(firsts), pa.int64()), pa.array(digests),
-             _lists(np.split(known_by[begins], cuts)), _lists(np.split(content[begins], cuts))],
+             lists(np.split(known_by[begins], cuts)), lists(np.split(content[begins], cuts))],
             ["doc_id", "n_words", "digest", "symbols", "stretches"])
 
 
@@ -159,9 +159,9 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at, hashes, known_by = window_symbols(Spans(body).hash(starts, ends), firsts)
         _, content = stretches(at, hashes, known_by)
         cuts = np.searchsorted(at, firsts)
-        found = [np.unique(hashes[a:b][_among(content[a:b], wanted)])
+        found = [np.unique(hashes[a:b][among(content[a:b], wanted)])
                  for a, b, wanted in zip(cuts, cuts[1:], part.column("open"), strict=False)]
-        yield pa.RecordBatch.from_arrays([part.column("doc_id"), _lists(found)], ["doc_id", "windows"])
+        yield pa.RecordBatch.from_arrays([part.column("doc_id"), lists(found)], ["doc_id", "windows"])
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,7 +175,7 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for i, (copied, repeated) in enumerate(zip(part.column("copied"), part.column("repeated"), strict=True)):
             n = firsts[i + 1] - firsts[i]
             own = slice(cuts[i], cuts[i + 1])
-            hit = at[own][_among(content[own], copied) | _among(hashes[own], repeated)] - firsts[i]
+            hit = at[own][among(content[own], copied) | among(hashes[own], repeated)] - firsts[i]
             cover = np.bincount(hit, minlength=n + 1) - np.bincount(hit + WINDOW, minlength=n + 1)[:n + 1]
             removed = np.cumsum(cover)[:n] > 0
             words = body[offsets[i]:offsets[i + 1]].tobytes().split()
@@ -185,29 +185,35 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["doc_id", "n_removed", "kept_text"])
 
 
-def _in_two_documents(rows: DataFrame, key: str, id: str = "doc_id") -> DataFrame:
+def in_two_documents(rows: DataFrame, key: str, id: str = "doc_id") -> DataFrame:
     """Keys of rows for which there are two ids, with the smallest of these."""
     return (rows.groupBy(key).agg(F.min(id).alias("first_id"), F.max(id).alias("last_id"))
             .where("first_id < last_id").select(key, "first_id"))
 
 
-def _repeats(read: DataFrame, texts: DataFrame) -> DataFrame:
-    """For each document, the stretches that an earlier one has as a whole (copied) and other repeated windows.
+def settle(read: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """For each document, the stretches that an earlier one has as a whole (copied), and those still to compare (open).
 
     A stretch that is known by a shared symbol needs no closer look where an earlier document has the same one.
     Only the first document of each distinct stretch compares windows, and only with others of that symbol.
     """
     found = read.select("doc_id", F.explode(F.arrays_zip("symbols", "stretches")).alias("x")).select("doc_id", "x.*")
     found = found.toDF("doc_id", "symbol", "stretch")
-    shared = found.join(_in_two_documents(found.select("doc_id", "symbol"), "symbol").select("symbol"), "symbol").checkpoint()
-    copied = (shared.join(_in_two_documents(shared, "stretch"), "stretch").where("doc_id > first_id")
+    shared = found.join(in_two_documents(found.select("doc_id", "symbol"), "symbol").select("symbol"), "symbol").checkpoint()
+    copied = (shared.join(in_two_documents(shared, "stretch"), "stretch").where("doc_id > first_id")
               .groupBy("doc_id").agg(F.collect_set("stretch").alias("copied")))
     distinct = shared.groupBy("symbol", "stretch").agg(F.min("doc_id").alias("doc_id"))
-    to_compare = distinct.join(_in_two_documents(distinct, "symbol").select("symbol"), "symbol")
+    to_compare = distinct.join(in_two_documents(distinct, "symbol").select("symbol"), "symbol")
     to_compare = to_compare.groupBy("doc_id").agg(F.collect_set("stretch").alias("open")).checkpoint()
+    return copied, to_compare
+
+
+def _repeats(read: DataFrame, texts: DataFrame) -> DataFrame:
+    """For each document, its copied stretches and its other repeated windows."""
+    copied, to_compare = settle(read)
     windows = map_texts(join_texts(texts, to_compare), _compare, "doc_id long, windows array<long>").checkpoint()
     windows = windows.select("doc_id", F.explode("windows").alias("window"))
-    repeated = (windows.join(_in_two_documents(windows, "window"), "window").where("doc_id > first_id")
+    repeated = (windows.join(in_two_documents(windows, "window"), "window").where("doc_id > first_id")
                 .groupBy("doc_id").agg(F.collect_set("window").alias("repeated")))
     return copied.join(repeated, "doc_id", "full").checkpoint()
 
