@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import json
 import re
+from decimal import Decimal
 
 MALFORMED = "malformed"
 MISSING_FIELD = "missing_field"
@@ -212,8 +213,8 @@ def to_int32(text: str) -> int | None:
             return None
         v = int(t)
     else:
-        f = float(t)
-        if not f.is_integer():
+        f = Decimal(t)
+        if f and f.adjusted() > 10 or f != f.to_integral_value():
             return None
         v = int(f)
     return v if INT32_MIN <= v <= INT32_MAX else None

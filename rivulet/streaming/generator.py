@@ -40,7 +40,7 @@ def slot_table(prepared: DataFrame) -> tuple[DataFrame, int]:
 
 def review_stream(spark: SparkSession, root: str, table_path: str, checkpoint: str,
                   start: dt.datetime = tpl.DEFAULT_START, duration_s: int = 60, seed: int = tpl.DEFAULT_SEED,
-                  seconds_per_batch: int = 10, timeout_s: float = 600) -> StreamingQuery:
+                  seconds_per_batch: int = 10) -> StreamingQuery:
     """Publish ``duration_s`` seconds of traffic into ``table_path``; returns the stopped query."""
     prepared = tpl.prepared_producers(read_table(spark, root, PRODUCERS), read_table(spark, root, TEMPLATES),
                                       duration_s)
@@ -65,11 +65,12 @@ def review_stream(spark: SparkSession, root: str, table_path: str, checkpoint: s
     query = (out.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
                 .trigger(processingTime="0 seconds").start())
     batches = -(-duration_s // seconds_per_batch)
-    deadline = time.time() + timeout_s
-    while time.time() < deadline:
+    while True:
         progress = query.lastProgress
         if query.exception() is not None:
             raise query.exception()
+        if not query.isActive:
+            raise RuntimeError("the stream was stopped before all traffic was published")
         if progress and progress["batchId"] >= batches - 1 and progress["numInputRows"] >= 0:
             break
         time.sleep(0.5)

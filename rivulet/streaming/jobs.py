@@ -34,6 +34,7 @@ LOADED = "loaded"
 
 
 def _clock(clock: dt.datetime | None) -> dt.datetime:
+    """The given time, or the present; called in each batch, so that a long-running stream stamps its batch's time."""
     return sentiment.truncate_to_ms(clock or dt.datetime.now(dt.timezone.utc))
 
 
@@ -59,14 +60,13 @@ def stream_to_table(messages: DataFrame, table_path: str, checkpoint: str,
     a restart the same batch fails again, while earlier batches' rows stay
     in the table.
     """
-    clock = _clock(clock)
     spark = messages.sparkSession
     table = sinks.ParquetTable(spark, table_path)
     udfs.resolve_name(name, catalog)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = parsing.require_valid(parsing.with_verdict(batch), "message")
-        rows = udfs.apply_named_udf(parsing.conform(rows), name, catalog, clock)
+        rows = udfs.apply_named_udf(parsing.conform(rows), name, catalog, _clock(clock))
         table.append(sinks.to_table_schema(rows))
 
     return _start(without_redeliveries(messages, horizon).writeStream.foreachBatch(write), checkpoint, trigger)
@@ -95,14 +95,13 @@ def stream_to_table_with_quarantine(messages: DataFrame, folder: str, checkpoint
     The stream never stops on bad input.  ``<folder>/outcomes`` records each
     message's outcome for audit.
     """
-    clock = _clock(clock)
     spark = messages.sparkSession
     review = sinks.ParquetTable(spark, f"{folder}/review_table")
     dead = sinks.ParquetTable(spark, f"{folder}/dead_letter")
     log = sinks.ParquetTable(spark, f"{folder}/outcomes")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = outcome_rows(batch, name, catalog, clock).persist()
+        out = outcome_rows(batch, name, catalog, _clock(clock)).persist()
         try:
             review.append(sinks.to_table_schema(out.where(F.col("outcome") == LOADED)))
             dead.append(out.where(F.col("outcome") != LOADED)
@@ -122,7 +121,6 @@ def stream_to_keyed_table(messages: DataFrame, folder: str, checkpoint: str,
     per message; no stream state is needed.  Invalid messages go to
     ``<folder>/dead_letter``, also keyed by msg_id.
     """
-    clock = _clock(clock)
     spark = messages.sparkSession
     keyed = sinks.ParquetTable(spark, f"{folder}/review_table")
     dead = sinks.ParquetTable(spark, f"{folder}/dead_letter")
@@ -131,7 +129,7 @@ def stream_to_keyed_table(messages: DataFrame, folder: str, checkpoint: str,
         first = batch.groupBy("msg_id").agg(
             F.min_by(F.struct("publish_time", "value"), "received_at").alias("_m"))
         first = first.select("msg_id", "_m.publish_time", "_m.value")
-        out = outcome_rows(first, udfs.SENTIMENT_LABELER, None, clock).persist()
+        out = outcome_rows(first, udfs.SENTIMENT_LABELER, None, _clock(clock)).persist()
         try:
             keyed.insert_missing(out.where(F.col("outcome") == LOADED).select(
                 "msg_id", "publish_time", "url", "page_score", "sentiment", "processing_time"), ["msg_id"])
@@ -218,16 +216,16 @@ def sentiment_counts_per_window(messages: DataFrame, table_path: str, checkpoint
                                 trigger: dict | None = None) -> StreamingQuery:
     """Per-window positive and negative counts, each window appended once when it closes.
 
-    The watermark is taken over all deliveries; invalid messages are then
-    skipped and redeliveries counted once, by ``(window, msg_id)`` state
-    that expires with its window.
+    Redeliveries are counted once, by ``(window, msg_id)`` state that expires
+    with its window. Invalid messages are skipped only after that, so that
+    they advance the watermark too.
     """
     spark = messages.sparkSession
     table = sinks.ParquetTable(spark, table_path)
-    judged = parsing.with_verdict(messages.withWatermark("publish_time", lateness))
-    valid = (judged.where(F.col("reason").isNull())
-                   .withColumn("window", F.window("publish_time", window))
-                   .dropDuplicates(["window", "msg_id"]))
+    once = (messages.withWatermark("publish_time", lateness)
+                    .withColumn("window", F.window("publish_time", window))
+                    .dropDuplicates(["window", "msg_id"]))
+    valid = parsing.with_verdict(once).where(F.col("reason").isNull())
     counts = valid.groupBy("window").agg(
         F.count(F.when(F.col("page_score") > sentiment.THRESHOLD, 1)).alias("positive"),
         F.count(F.when(F.col("page_score") <= sentiment.THRESHOLD, 1)).alias("negative"))
@@ -313,14 +311,13 @@ def file_lines_with_quarantine(lines: DataFrame, folder: str, checkpoint: str,
     source tracks processed files in its checkpoint.  ``<folder>/load_log``
     records one row per line with its outcome.
     """
-    clock = _clock(clock)
     spark = lines.sparkSession
     review = sinks.ParquetTable(spark, f"{folder}/review_table")
     quarantine = sinks.ParquetTable(spark, f"{folder}/quarantine")
     log = sinks.ParquetTable(spark, f"{folder}/load_log")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        judged = udfs.apply_named_udf(parsing.conform(parsing.judge_lines(batch)), name, catalog, clock)
+        judged = udfs.apply_named_udf(parsing.conform(parsing.judge_lines(batch)), name, catalog, _clock(clock))
         ok = F.col("reason").isNull()
         out = judged.select(
             "path", "line_no", F.coalesce(F.col("reason"), F.lit(LOADED)).alias("outcome"), "url",
@@ -339,11 +336,6 @@ def file_lines_with_quarantine(lines: DataFrame, folder: str, checkpoint: str,
     return _start(lines.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
-def await_drained(query: StreamingQuery, timeout_s: float = 600) -> None:
-    """Wait for an available-now query to finish, re-raising its failure."""
-    query.awaitTermination(timeout_s)
-    if query.isActive:
-        query.stop()
-        raise TimeoutError(f"stream {query.name or query.id} did not drain in {timeout_s}s")
-    if query.exception() is not None:
-        raise query.exception()
+def await_drained(query: StreamingQuery) -> None:
+    """Wait until an available-now query has read all of its input, however long; its failure is raised here."""
+    query.awaitTermination()
