@@ -100,6 +100,17 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(both * 100 >= (F.size("a_set") + F.size("b_set") - both) * percent).select("a", "b"))
 
 
+def _own_shingles(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """For each member, how many of its shingles no other member has (own).
+
+    They lie outside every overlap, so they bound it from above without comparing the sets.
+    """
+    once = (sets.join(members.select("doc_id").distinct(), "doc_id").select("doc_id", F.explode("shingles").alias("shingle"))
+            .groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id")).where("n = 1")
+            .groupBy("doc_id").agg(F.count("*").alias("own")))
+    return members.select("doc_id").distinct().join(once, "doc_id", "left").select("doc_id", F.coalesce("own", F.lit(0)).alias("own"))
+
+
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """Group the rows of docs (doc_id, text) that are linked by near-equal word shingles.
 
@@ -111,7 +122,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, ba
     Documents with equal sets are one class and are compared once. Signatures are cut into bands, and
     documents with an equal band meet in a bucket. In every round some hubs of each bucket (one at first, then
     more) are compared with its members that are not yet in their group, then leave it; rounds end when each
-    bucket lies in one group. So a large group costs a multiple of its size, and no bucket is cut short. A
+    bucket lies in one group. So a large group costs a multiple of its size, and no bucket is cut short.
+    Pairs whose sizes, or shingles that no other candidate has, rule out a link are not compared. A
     linked pair shares no band with a chance of 1 in 9,000 at exactly 80 per cent, far less above.
 
     Returns doc_id, n_shingles, component_id (the smallest doc_id of the group) and kept.
@@ -121,7 +133,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, ba
     same_set = ["n_shingles", "set_a", "set_b"]
     classes = signed.where("n_shingles > 0").groupBy(*same_set).agg(F.min("doc_id").alias("class_id"))
     members = (signed.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
-               .dropDuplicates(["doc_id"]).select("doc_id", F.explode("bands").alias("bucket")))
+               .dropDuplicates(["doc_id"]).select("doc_id", F.col("n_shingles").alias("n"), F.explode("bands").alias("bucket")))
     shared = members.groupBy("bucket").count().where("count > 1").select("bucket")
     members = members.join(shared, "bucket").checkpoint()
 
@@ -129,23 +141,26 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, ba
     sets = map_texts(join_texts(docs.select(F.col("doc_id").cast("long"), "text"), candidates), _sets(width),
                      "doc_id long, shingles array<long>").dropDuplicates(["doc_id"]).checkpoint()
 
-    members = members.withColumn("label", F.col("doc_id"))
+    members = members.withColumns({"label": F.col("doc_id"), "own": F.lit(0).cast("long")})
     groups, hubs_each = docs.sparkSession.createDataFrame([], "item long, group long"), 1
     while True:
         divided = members.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
         members = members.join(divided.select("bucket"), "bucket").checkpoint()
         if members.isEmpty():
             break
+        if hubs_each == MORE_HUBS:
+            members = members.drop("own").join(_own_shingles(members, sets), "doc_id").checkpoint()
         hubs = (members.groupBy("bucket", F.pmod(F.xxhash64("doc_id"), F.lit(hubs_each)).alias("part"))
-                .agg(F.min(F.struct("doc_id", "label")).alias("hub")).select("bucket", "hub"))
-        pairs = (members.join(hubs, "bucket").where("label != hub.label")
+                .agg(F.min(F.struct("doc_id", "label", "n", "own")).alias("hub")).select("bucket", "hub"))
+        possible = (f"100 * (n - own) >= {percent} * (hub.n + own) and 100 * (hub.n - hub.own) >= {percent} * (n + hub.own)")
+        pairs = (members.join(hubs, "bucket").where(f"label != hub.label and {possible}")
                  .select(F.greatest("doc_id", "hub.doc_id").alias("a"), F.least("doc_id", "hub.doc_id").alias("b")).distinct())
         links = _verified(pairs, sets, percent).checkpoint()
         members = members.join(hubs.select("bucket", "hub.doc_id"), ["bucket", "doc_id"], "left_anti")
         if not links.isEmpty():
             groups = linked_groups(links.union(groups)).checkpoint()
             members = (members.drop("label").join(groups.toDF("doc_id", "label"), "doc_id", "left")
-                       .select("doc_id", "bucket", F.coalesce("label", "doc_id").alias("label")))
+                       .select("doc_id", "bucket", "n", "own", F.coalesce("label", "doc_id").alias("label")))
         hubs_each = min(hubs_each * MORE_HUBS, MOST_HUBS)
 
     grouped = signed.drop("bands").join(classes, same_set, "left").join(groups.withColumnRenamed("item", "class_id"), "class_id", "left")
