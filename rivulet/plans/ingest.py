@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from rivulet.functions import sentiment
 from rivulet.operators import parsing, sinks, udfs
 from rivulet.sources.files import select_by_glob
-from rivulet.sources.tables import LINES, MESSAGES, UDF_CATALOG, read_table, work_folder
+from rivulet.sources.tables import CHECKED_LINES, LINES, MESSAGES, UDF_CATALOG, read_table, work_folder
 
 ALL_FILES = "**"
 LOADED = "loaded"
@@ -39,13 +39,13 @@ def _catalog(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, UDF_CATALOG)
 
 
-def _selected_lines(spark: SparkSession, root: str, glob: str) -> DataFrame:
-    return select_by_glob(read_table(spark, root, LINES), glob)
+def _selected_lines(spark: SparkSession, root: str, glob: str, lines: str = LINES) -> DataFrame:
+    return select_by_glob(read_table(spark, root, lines), glob)
 
 
 def files_to_table(spark: SparkSession, root: str, glob: str = ALL_FILES,
                    name: str | None = udfs.SENTIMENT_LABELER, clock: dt.datetime | None = None,
-                   target: str | None = None) -> DataFrame:
+                   target: str | None = None, lines: str = CHECKED_LINES) -> DataFrame:
     """Load file lines into the review table; any invalid line fails the job with nothing appended.
 
     The guard runs inside the single write job, and Spark commits a write
@@ -53,7 +53,7 @@ def files_to_table(spark: SparkSession, root: str, glob: str = ALL_FILES,
     leaves the table untouched.  Returns the rows this run appended.
     """
     table = sinks.ParquetTable(spark, target or work_folder(spark, "review-table"))
-    run = load_lines(_selected_lines(spark, root, glob), table, name, _catalog(spark, root), clock)
+    run = load_lines(_selected_lines(spark, root, glob, lines), table, name, _catalog(spark, root), clock)
     return table.read_run(run)
 
 
@@ -66,11 +66,11 @@ def load_lines(lines: DataFrame, table: "sinks.ParquetTable", name: str | None =
 
 def files_to_files(spark: SparkSession, root: str, glob: str = ALL_FILES,
                    name: str | None = udfs.SENTIMENT_LABELER, clock: dt.datetime | None = None,
-                   target: str | None = None) -> DataFrame:
+                   target: str | None = None, lines: str = CHECKED_LINES) -> DataFrame:
     """Rewrite file lines as labelled JSON lines in one window folder; any invalid line fails the job."""
     clock = run_clock(clock)
     catalog = _catalog(spark, root)
-    rows = parsing.require_valid(parsing.judge_lines(_selected_lines(spark, root, glob)), "line")
+    rows = parsing.require_valid(parsing.judge_lines(_selected_lines(spark, root, glob, lines)), "line")
     out = labelled(rows, name, catalog, clock).withColumn(
         "window_start", F.lit(FILE_WINDOW_START).cast("timestamp"))
     folder = target or work_folder(spark, "archive")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 MESSAGES = "review_messages"
 LINES = "review_lines"
+CHECKED_LINES = "checked_lines"
 REVIEW_TABLE = "review_table"
 LAUNCHES = "launch_requests"
 UDF_CATALOG = "udf_catalog"

@@ -32,36 +32,36 @@ def clean_root(spark, sf001):
 def test_strict_load_fails_and_appends_nothing(spark, clean_root):
     target = tempfile.mkdtemp(prefix="tbl-")
     with pytest.raises(Exception, match="invalid line"):
-        ingest.files_to_table(spark, clean_root, glob="gs://b/**", clock=CLOCK, target=target).collect()
+        ingest.files_to_table(spark, clean_root, lines="review_lines", glob="gs://b/**", clock=CLOCK, target=target).collect()
     assert sinks.ParquetTable(spark, target).read().count() == 0
 
 
 def test_strict_load_appends_every_line(spark, clean_root):
     target = tempfile.mkdtemp(prefix="tbl-")
-    got = ingest.files_to_table(spark, clean_root, glob="gs://b/reviews/**", clock=CLOCK, target=target)
+    got = ingest.files_to_table(spark, clean_root, lines="review_lines", glob="gs://b/reviews/**", clock=CLOCK, target=target)
     rows = sorted((r.url, r.page_score, r.sentiment, r.processing_time) for r in got.collect())
     stamp = dt.datetime(2024, 1, 1, 0, 0, 0, 987000)
     assert [r[:3] for r in rows] == [("https://x.example/a", 6, "positive"), ("https://x.example/a", 6, "positive"),
                                      ("https://x.example/b", 5, "negative")]
     assert {r[3].replace(tzinfo=None) for r in rows} == {stamp}
     # A rerun appends the same rows again.
-    ingest.files_to_table(spark, clean_root, glob="gs://b/reviews/**", clock=CLOCK, target=target)
+    ingest.files_to_table(spark, clean_root, lines="review_lines", glob="gs://b/reviews/**", clock=CLOCK, target=target)
     assert sinks.ParquetTable(spark, target).read().count() == 6
 
 
 def test_unloadable_plugin_passes_rows_and_non_plugin_fails(spark, clean_root):
     target = tempfile.mkdtemp(prefix="tbl-")
-    got = ingest.files_to_table(spark, clean_root, glob="gs://b/reviews/*.jsonl",
+    got = ingest.files_to_table(spark, clean_root, lines="review_lines", glob="gs://b/reviews/*.jsonl",
                                 name="io.quillmark.reviews.udf.HiddenLabeler", target=target).collect()
     assert len(got) == 2 and all(r.sentiment is None and r.processing_time is None for r in got)
     with pytest.raises(TypeError):
-        ingest.files_to_table(spark, clean_root, name="io.quillmark.reviews.util.ClockSource",
+        ingest.files_to_table(spark, clean_root, lines="review_lines", name="io.quillmark.reviews.util.ClockSource",
                               target=tempfile.mkdtemp(prefix="tbl-"))
 
 
 def test_glob_that_matches_nothing_raises(spark, clean_root):
     with pytest.raises(FileNotFoundError):
-        ingest.files_to_table(spark, clean_root, glob="gs://b/none/*", target=tempfile.mkdtemp(prefix="tbl-"))
+        ingest.files_to_table(spark, clean_root, lines="review_lines", glob="gs://b/none/*", target=tempfile.mkdtemp(prefix="tbl-"))
 
 
 def test_quarantine_splits_lines(spark, clean_root):
