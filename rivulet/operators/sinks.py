@@ -2,19 +2,18 @@
 
 ``ParquetTable`` is a folder-backed table with three write modes:
 
-* ``append`` adds rows (create if missing, never truncate): the reference
-  sink's at-least-once table append;
+* ``append`` adds rows (create if missing, never truncate); a write that is
+  named adds them once, however often it is retried;
 * ``insert_missing`` adds only rows whose key is not stored yet (the first
   write wins), so a retried or repeated batch changes nothing;
 * ``replace`` writes a complete new version and then publishes it by
   creating a version marker, an atomic file creation: readers see the old
   rows or the new rows, never a mix.
 
-Data lives in ``<path>/v=<n>/run=<id>/``: every write is one run folder,
-committed by Spark's job-atomic file commit, so a failed write adds
-nothing and a run's rows can be read back exactly.  The current version is
-the largest ``n`` with a ``_version=<n>`` marker.  Old versions are left in
-place.
+Data lives in ``<path>/v=<n>/run=<id>/``: every write is one run folder, and
+readers take only runs that hold the ``_SUCCESS`` file which Spark writes
+last, so a write that is cut off adds nothing.  The current version is the
+largest ``n`` with a ``_version=<n>`` marker.  Old versions are left in place.
 """
 
 from __future__ import annotations
@@ -31,6 +30,11 @@ from rivulet.functions.encoding import review_json
 _MARKER = re.compile(r"_version=(\d+)\Z")
 
 
+def read_through(df: DataFrame) -> None:
+    """Compute df and keep nothing: a stream saves its state only for batches that are read to the end."""
+    df.write.format("noop").mode("overwrite").save()
+
+
 class ParquetTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -69,7 +73,15 @@ class ParquetTable:
         v = self.current_version()
         if v is None:
             raise FileNotFoundError(f"table {self.path} does not exist")
-        return self.spark.read.option("basePath", self._data(v)).parquet(self._data(v)).drop("run")
+        return self.spark.read.parquet(*self._complete_runs(f"v={v}/run=*"))
+
+    def _complete_runs(self, pattern: str) -> list[str]:
+        found = self._fs.globStatus(self._jpath(f"{self.path}/{pattern}/_SUCCESS")) or []
+        return [str(status.getPath().getParent()) for status in found]
+
+    def holds(self, once: str) -> bool:
+        """Whether a write of this name is complete, in the current version or an earlier one."""
+        return bool(self._complete_runs(f"v=*/run={once}-*"))
 
     def read_run(self, run: str) -> DataFrame:
         """Rows written by one ``append``/``insert_missing`` call."""
@@ -83,10 +95,16 @@ class ParquetTable:
             self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(self._run(0, "created"))
             self._publish(0)
 
-    def append(self, df: DataFrame) -> str:
-        """Append rows; the table is created with their schema if missing. Returns the run id."""
+    def append(self, df: DataFrame, once: str | None = None) -> str | None:
+        """Append rows; the table is created with their schema if missing. Returns the run id.
+
+        once: a name for this write. If a write of that name is complete, df is read but not written.
+        """
         self.create_if_missing(df.schema)
-        run = "r" + uuid.uuid4().hex
+        if once and self.holds(once):
+            read_through(df)
+            return None
+        run = f"{once or 'r'}-{uuid.uuid4().hex}"
         df.write.parquet(self._run(self.current_version(), run))
         return run
 

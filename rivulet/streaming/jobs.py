@@ -7,14 +7,14 @@ checkpoint folder, and returns the started ``StreamingQuery``.
 
 Table writes go through ``foreachBatch`` into :class:`ParquetTable`:
 
-* plain appends are at least once (a retried batch may append again) and
-  stay visible to batch readers and to other jobs appending to the same
-  table;
+* appends are named after the query and the batch, so that a retried batch
+  adds only what its first attempt did not;
 * keyed writes use ``insert_missing``, so a retried batch changes nothing.
 
-Redeliveries are dropped with ``dropDuplicatesWithinWatermark`` on arrival
-time: state holds message ids for ``dedupe_horizon`` only, so it stays
-bounded however long the stream runs.
+Redeliveries are dropped however late they come, and no message is dropped
+for its age: the ids seen are kept as stream state.  That state grows with the
+stream, so it lives in RocksDB on the executors' disks, split by id, and a
+batch looks up only its own ids.
 """
 
 from __future__ import annotations
@@ -29,8 +29,8 @@ from rivulet.functions import sentiment
 from rivulet.operators import parsing, sinks, udfs
 from rivulet.functions.encoding import review_json
 
-DEDUPE_HORIZON = "7 days"
 LOADED = "loaded"
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _clock(clock: dt.datetime | None) -> dt.datetime:
@@ -38,10 +38,15 @@ def _clock(clock: dt.datetime | None) -> dt.datetime:
     return sentiment.truncate_to_ms(clock or dt.datetime.now(dt.timezone.utc))
 
 
-def without_redeliveries(messages: DataFrame, horizon: str = DEDUPE_HORIZON) -> DataFrame:
-    """Drop later deliveries of a message id seen within ``horizon`` of arrival time."""
-    return (messages.withWatermark("received_at", horizon)
-                    .dropDuplicatesWithinWatermark(["msg_id"]))
+def without_redeliveries(messages: DataFrame) -> DataFrame:
+    """Drop later deliveries of each message id. The session then keeps stream state in RocksDB."""
+    messages.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    return messages.dropDuplicates(["msg_id"])
+
+
+def batch_name(batch: DataFrame, batch_id: int) -> str:
+    """The same name in every attempt at a batch; another query, or one with a new checkpoint, has other names."""
+    return f"{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
 
 
 def _start(df_writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
@@ -52,9 +57,8 @@ def _start(df_writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
 
 def stream_to_table(messages: DataFrame, table_path: str, checkpoint: str,
                     name: str | None = udfs.SENTIMENT_LABELER, catalog: DataFrame | None = None,
-                    clock: dt.datetime | None = None, trigger: dict | None = None,
-                    horizon: str = DEDUPE_HORIZON) -> StreamingQuery:
-    """Append each micro-batch's labelled messages to the review table, at least once.
+                    clock: dt.datetime | None = None, trigger: dict | None = None) -> StreamingQuery:
+    """Append each micro-batch's labelled messages to the review table.
 
     A batch holding an invalid message fails, and with it the query; after
     a restart the same batch fails again, while earlier batches' rows stay
@@ -67,9 +71,9 @@ def stream_to_table(messages: DataFrame, table_path: str, checkpoint: str,
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = parsing.require_valid(parsing.with_verdict(batch), "message")
         rows = udfs.apply_named_udf(parsing.conform(rows), name, catalog, _clock(clock))
-        table.append(sinks.to_table_schema(rows))
+        table.append(sinks.to_table_schema(rows), batch_name(batch, batch_id))
 
-    return _start(without_redeliveries(messages, horizon).writeStream.foreachBatch(write), checkpoint, trigger)
+    return _start(without_redeliveries(messages).writeStream.foreachBatch(write), checkpoint, trigger)
 
 
 def outcome_rows(batch: DataFrame, name, catalog, clock) -> DataFrame:
@@ -89,7 +93,7 @@ def outcome_rows(batch: DataFrame, name, catalog, clock) -> DataFrame:
 def stream_to_table_with_quarantine(messages: DataFrame, folder: str, checkpoint: str,
                                     name: str | None = udfs.SENTIMENT_LABELER,
                                     catalog: DataFrame | None = None, clock: dt.datetime | None = None,
-                                    trigger: dict | None = None, horizon: str = DEDUPE_HORIZON) -> StreamingQuery:
+                                    trigger: dict | None = None) -> StreamingQuery:
     """Valid messages to ``<folder>/review_table``, invalid ones to ``<folder>/dead_letter``.
 
     The stream never stops on bad input.  ``<folder>/outcomes`` records each
@@ -101,16 +105,17 @@ def stream_to_table_with_quarantine(messages: DataFrame, folder: str, checkpoint
     log = sinks.ParquetTable(spark, f"{folder}/outcomes")
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        once = batch_name(batch, batch_id)
         out = outcome_rows(batch, name, catalog, _clock(clock)).persist()
         try:
-            review.append(sinks.to_table_schema(out.where(F.col("outcome") == LOADED)))
+            review.append(sinks.to_table_schema(out.where(F.col("outcome") == LOADED)), once)
             dead.append(out.where(F.col("outcome") != LOADED)
-                           .select("msg_id", "publish_time", F.col("outcome").alias("reason"), "raw"))
-            log.append(out)
+                           .select("msg_id", "publish_time", F.col("outcome").alias("reason"), "raw"), once)
+            log.append(out, once)
         finally:
             out.unpersist()
 
-    return _start(without_redeliveries(messages, horizon).writeStream.foreachBatch(write), checkpoint, trigger)
+    return _start(without_redeliveries(messages).writeStream.foreachBatch(write), checkpoint, trigger)
 
 
 def stream_to_keyed_table(messages: DataFrame, folder: str, checkpoint: str,
@@ -232,14 +237,13 @@ def sentiment_counts_per_window(messages: DataFrame, table_path: str, checkpoint
     out = counts.select(F.col("window.start").alias("window_start"), "positive", "negative")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.append(batch)
+        table.append(batch, batch_name(batch, batch_id))
 
     return _start(out.writeStream.outputMode("append").foreachBatch(write), checkpoint, trigger)
 
 
 def reject_rates(messages: DataFrame, table_path: str, checkpoint: str, window: str = "5 minutes",
-                 threshold: float = 0.05, trigger: dict | None = None,
-                 horizon: str = DEDUPE_HORIZON) -> StreamingQuery:
+                 threshold: float = 0.05, trigger: dict | None = None) -> StreamingQuery:
     """Per region and five-minute window of publish time: messages, rejects, rate and an alert flag.
 
     No lateness limit: every message counts, so window counts are updated
@@ -247,7 +251,7 @@ def reject_rates(messages: DataFrame, table_path: str, checkpoint: str, window:
     """
     spark = messages.sparkSession
     table = sinks.ParquetTable(spark, table_path)
-    judged = parsing.with_verdict(without_redeliveries(messages, horizon))
+    judged = parsing.with_verdict(without_redeliveries(messages))
     counts = judged.groupBy("region", F.window("publish_time", window).alias("w")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.count(F.when(F.col("reason").isNotNull(), 1)).alias("rejected"))
@@ -317,6 +321,7 @@ def file_lines_with_quarantine(lines: DataFrame, folder: str, checkpoint: str,
     log = sinks.ParquetTable(spark, f"{folder}/load_log")
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        once = batch_name(batch, batch_id)
         judged = udfs.apply_named_udf(parsing.conform(parsing.judge_lines(batch)), name, catalog, _clock(clock))
         ok = F.col("reason").isNull()
         out = judged.select(
@@ -326,9 +331,9 @@ def file_lines_with_quarantine(lines: DataFrame, folder: str, checkpoint: str,
             F.when(ok, F.col("processing_time")).alias("processing_time"),
             F.when(~ok, F.col("value")).alias("raw")).persist()
         try:
-            review.append(sinks.to_table_schema(out.where(F.col("outcome") == LOADED)))
+            review.append(sinks.to_table_schema(out.where(F.col("outcome") == LOADED)), once)
             quarantine.append(out.where(F.col("outcome") != LOADED)
-                                 .select("path", "line_no", F.col("outcome").alias("reason"), "raw"))
+                                 .select("path", "line_no", F.col("outcome").alias("reason"), "raw"), once)
             log.insert_missing(out, ["path", "line_no"])
         finally:
             out.unpersist()

@@ -1,69 +1,73 @@
-"""Bounded-memory stream summaries.
-
-``heavy_hitters`` keeps a Misra-Gries summary of at most ``k`` url counters.
-Each micro-batch is counted exactly per url (a distributed aggregate), merged
-with the stored summary, and cut back to ``k`` counters by subtracting the
-(k+1)-th largest count (the mergeable-summary rule), so every estimate is
-below the true count by at most N / (k + 1) for N messages.
-
-``bloom_dedupe`` drops redelivered message ids with a Bloom filter whose set
-bits are stored as a table of at most ``m`` positions.  A message is taken
-for a duplicate when all of its ``h`` positions are already set: never a
-false negative, and false positives at the configured rate.
+"""Summaries of a stream that stay small however many pages or bytes it brings.
+
+``heavy_hitters`` keeps at most ``k`` page counters (a Misra-Gries summary).
+Each micro-batch is counted exactly per page, added to the stored counters,
+and cut back to ``k`` by subtracting the (k+1)-th largest count, so every
+estimate is below the true count by at most N / (k + 1) for N messages.
+
+``bloom_dedupe`` drops redelivered messages with Bloom filters whose set bits
+are stored as a table.  A message is taken for a redelivery when all of its
+bits are set in one filter: a redelivery always is, a new message rarely.  A
+larger filter is begun when the last is full, so the error rate holds for
+streams of any length.
+
+A retried batch changes neither summary a second time.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rivulet.operators import parsing, sinks
-from rivulet.streaming.jobs import DEDUPE_HORIZON, _start, without_redeliveries
+from rivulet.streaming.jobs import _start, batch_name, without_redeliveries
 
 COUNTERS = 2000
 SHARE = 0.01
 
 
 def heavy_hitters(messages: DataFrame, folder: str, checkpoint: str, k: int = COUNTERS,
-                  trigger: dict | None = None, horizon: str = DEDUPE_HORIZON) -> StreamingQuery:
-    """Maintain ``<folder>/counters`` (url, count) and ``<folder>/totals`` (batch_id, messages)."""
+                  trigger: dict | None = None) -> StreamingQuery:
+    """Maintain ``<folder>/counters``: url, count and the name of the last batch counted.
+
+    The row whose url is null counts all valid messages. One replacement publishes the counters, their total
+    and the batch together, so a batch is counted wholly or not at all.
+    """
     spark = messages.sparkSession
     counters = sinks.ParquetTable(spark, f"{folder}/counters")
-    totals = sinks.ParquetTable(spark, f"{folder}/totals")
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        once = batch_name(batch, batch_id)
         valid = parsing.with_verdict(batch).where(F.col("reason").isNull())
-        counts = valid.groupBy("url").agg(F.count(F.lit(1)).alias("count")).persist()
+        merged = valid.rollup("url").agg(F.count(F.lit(1)).alias("count"))
+        if counters.exists():
+            stored = counters.read()
+            if not stored.where(F.col("batch") == once).isEmpty():
+                return sinks.read_through(batch)
+            merged = merged.unionByName(stored.drop("batch")).groupBy("url").agg(F.sum("count").alias("count"))
+        merged = merged.persist()
         try:
-            n = counts.agg(F.sum("count")).first()[0] or 0
-            merged = counts
-            if counters.exists():
-                merged = (counters.read().unionByName(counts)
-                          .groupBy("url").agg(F.sum("count").alias("count")))
-            # The (k+1)-th largest count: a bounded top-(k+1) selection.
-            top = merged.orderBy(F.desc("count")).limit(k + 1).agg(
+            pages = F.col("url").isNotNull()
+            top = merged.where(pages).orderBy(F.desc("count")).limit(k + 1).agg(
                 F.count(F.lit(1)).alias("n"), F.min("count").alias("cut")).first()
-            if top["n"] > k:
-                merged = (merged.select("url", (F.col("count") - F.lit(top["cut"])).alias("count"))
-                                .where(F.col("count") > 0))
-            counters.replace(merged)
-            totals.insert_missing(spark.createDataFrame([(batch_id, int(n))], "batch_id BIGINT, messages BIGINT"),
-                                  ["batch_id"])
+            cut = F.when(pages, top["cut"] if top["n"] > k else 0).otherwise(0)
+            counters.replace(merged.select("url", (F.col("count") - cut).alias("count"), F.lit(once).alias("batch"))
+                                   .where(~pages | (F.col("count") > 0)))
         finally:
-            counts.unpersist()
+            merged.unpersist()
 
-    return _start(without_redeliveries(messages, horizon).writeStream.foreachBatch(write), checkpoint, trigger)
+    return _start(without_redeliveries(messages).writeStream.foreachBatch(write), checkpoint, trigger)
 
 
 def read_heavy_hitters(spark: SparkSession, folder: str, share: float = SHARE, k: int = COUNTERS) -> DataFrame:
     """Urls whose estimated count reaches ``share`` of all messages, less the summary's error bound."""
-    n = sinks.ParquetTable(spark, f"{folder}/totals").read().agg(F.sum("messages")).first()[0] or 0
-    floor = (share - 1.0 / (k + 1)) * n
-    return (sinks.ParquetTable(spark, f"{folder}/counters").read()
-            .where(F.col("count") >= F.lit(floor))
+    counters = sinks.ParquetTable(spark, f"{folder}/counters").read()
+    total = counters.where("url is null").agg(F.sum("count")).first()[0] or 0
+    return (counters.where(F.col("url").isNotNull() & (F.col("count") >= (share - 1.0 / (k + 1)) * total))
             .select("url", F.col("count").cast("bigint").alias("est_messages")))
 
 
@@ -78,32 +82,41 @@ def bloom_dedupe(messages: DataFrame, folder: str, checkpoint: str, capacity: in
                  fpp: float = 1e-4, trigger: dict | None = None) -> StreamingQuery:
     """Write each message's earliest delivery once to ``<folder>/messages``.
 
-    The batch's new messages are checkpointed before the filter's bits are
-    updated, and the bits are updated before the rows are appended: a
-    failure between the two can only drop rows, never write one twice.
+    capacity: messages that the first filter holds. Filter i holds 2^i times as many at 2^-(i+1) of the error
+    rate, so all filters together stay below ``fpp``.
+
+    A batch's bits are stored with its name before its rows. A retried batch ignores its own bits, and so finds
+    the same new messages again.
     """
     spark = messages.sparkSession
-    m, h = bloom_shape(capacity, fpp)
     bits = sinks.ParquetTable(spark, f"{folder}/bits")
     out = sinks.ParquetTable(spark, f"{folder}/messages")
 
-    def positions(df: DataFrame) -> DataFrame:
-        hashes = [F.pmod(F.xxhash64(F.lit(i), F.col("msg_id")), F.lit(m)) for i in range(h)]
-        return df.select("msg_id", F.explode(F.array(*hashes)).alias("pos")).distinct()
+    def positions(df: DataFrame, layer: int) -> DataFrame:
+        m, h = bloom_shape(capacity << layer, fpp / 2 ** (layer + 1))
+        hashes = [F.pmod(F.xxhash64(F.lit(layer), F.lit(i), F.col("msg_id")), F.lit(m)) for i in range(h)]
+        return df.select("msg_id", F.lit(layer).alias("layer"), F.explode(F.array_distinct(F.array(*hashes))).alias("pos"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        first = (batch.groupBy("msg_id")
+        once = batch_name(batch, batch_id)
+        if out.holds(once):
+            return
+        fresh = (batch.groupBy("msg_id")
                       .agg(F.min_by(F.struct("publish_time", "value"), "received_at").alias("_m"))
                       .select("msg_id", "_m.publish_time", "_m.value"))
-        fresh = first
         if bits.exists():
-            pos = positions(first)
-            hit = pos.join(bits.read(), "pos", "left_semi").groupBy("msg_id").agg(F.count(F.lit(1)).alias("hit"))
-            need = pos.groupBy("msg_id").agg(F.count(F.lit(1)).alias("need"))
-            seen = hit.join(need, "msg_id").where(F.col("hit") == F.col("need")).select("msg_id")
-            fresh = first.join(seen, "msg_id", "left_anti")
+            earlier = bits.read().where(F.col("batch") != once)
+            last = earlier.agg(F.max("layer")).first()[0]
+            wanted = reduce(DataFrame.union, [positions(fresh, i) for i in range(0 if last is None else last + 1)],
+                            positions(fresh.limit(0), 0))
+            seen = (wanted.join(earlier.select("layer", "pos", F.lit(1).alias("set")), ["layer", "pos"], "left")
+                          .groupBy("msg_id", "layer").agg(F.count("set").alias("hit"), F.count(F.lit(1)).alias("need"))
+                          .where("hit = need").select("msg_id").distinct())
+            fresh = fresh.join(seen, "msg_id", "left_anti")
         fresh = fresh.checkpoint()
-        bits.insert_missing(positions(fresh).select("pos"), ["pos"])
-        out.append(fresh)
+        total = fresh.count() + (out.read().count() if out.exists() else 0)
+        layer = max(0, math.ceil(math.log2(max(total, 1) / capacity)))
+        bits.insert_missing(positions(fresh, layer).select("layer", "pos", F.lit(once).alias("batch")), ["layer", "pos"])
+        out.append(fresh, once)
 
     return _start(messages.writeStream.foreachBatch(write), checkpoint, trigger)
