@@ -321,10 +321,10 @@ def region_sentiment_per_hour(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_urls_per_hour(spark: SparkSession, root: str, lg_k: int = 14) -> DataFrame:
-    """Estimated distinct pages per UTC hour from mergeable HLL sketches."""
+    """Estimated distinct pages per UTC hour from mergeable theta sketches, exact below 2^lg_k pages."""
     v = _valid(spark, root)
     return (v.groupBy(tp.utc_hour("publish_time").alias("hour"))
-             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("url", lg_k)).cast("double").alias("approx_urls")))
+             .agg(F.theta_sketch_estimate(F.theta_sketch_agg("url", lg_k)).cast("double").alias("approx_urls")))
 
 
 def approx_score_quantiles_per_url(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
@@ -345,52 +345,49 @@ def hourly_region_volume(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("messages"))
 
 
-def forecast_messages_per_region(spark: SparkSession, root: str, history_days: int = 7) -> DataFrame:
-    """Hourly message volume per region for the day after the observed history.
+def _with_observed_hours(rows: DataFrame, hours: DataFrame) -> DataFrame:
+    """Add first and last, the first and last of hours (hours since the epoch), to every row."""
+    span = hours.agg(F.min("h").alias("first"), F.max("h").alias("last"), F.lit(1).alias("_one"))
+    return rows.withColumn("_one", F.lit(1)).join(F.broadcast(span), "_one").drop("_one")
 
-    A seasonal-mean forecast: each hour of the next UTC day gets the mean
-    volume of the same hour of day over the last ``history_days`` observed
-    days (hours without messages count as zero), scaled by the ratio of the
-    last day's volume to the mean daily volume of that window.  The
-    producer's configured hourly capacity (qps x 3600, 0 when disabled) is
-    given alongside.
+
+def forecast_messages_per_region(spark: SparkSession, root: str, half_life_days: float = 7.0) -> DataFrame:
+    """Hourly message volume per region for the UTC day after the observed history.
+
+    Each hour gets the weighted mean of the same hour of day over all observed
+    days; a day's weight halves with every ``half_life_days`` of age.  Hours
+    without messages count as zero, and hours that the history does not reach
+    do not count, so an unfinished last day does no harm.  The producer's
+    configured hourly capacity (qps x 3600, 0 when disabled) is given alongside.
     """
-    vol = hourly_region_volume(spark, root).withColumns({
-        "day": tp.utc_day("hour"), "hod": F.hour(F.from_utc_timestamp("hour", "UTC"))})
-    last_day = vol.agg(F.max("day").alias("_last")).withColumn("_k", F.lit(1))
-    recent = (vol.withColumn("_k", F.lit(1)).join(F.broadcast(last_day), "_k")
-                 .where(F.datediff("_last", "day") < history_days))
-    per_hod = recent.groupBy("region", "hod", "_last").agg(F.sum("messages").alias("_sum"))
-    per_region = recent.groupBy("region").agg(
-        F.sum("messages").alias("_total"),
-        F.sum(F.when(F.col("day") == F.col("_last"), F.col("messages")).otherwise(0)).alias("_last_total"))
-    hods = F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hod")
-    grid = per_region.select("region", "_total", "_last_total", hods)
-    days = float(history_days)
-    base = grid.join(per_hod.drop("_last"), [grid["region"].eqNullSafe(per_hod["region"]),
-                                              grid["hod"] == per_hod["hod"]], "left").select(
-        grid["region"], grid["hod"], "_total", "_last_total", F.coalesce("_sum", F.lit(0)).alias("_sum"))
-    base = base.withColumn("_k", F.lit(1)).join(F.broadcast(last_day), "_k")
-    trend = F.when(F.col("_total") > 0, F.col("_last_total") * days / F.col("_total")).otherwise(F.lit(1.0))
+    hour = F.floor(F.unix_micros("hour") / tp.MICROS_PER_HOUR)
+    volume = hourly_region_volume(spark, root).select("region", "messages", hour.alias("h"))
+    day = lambda c: F.floor(F.col(c) / 24)
+    seen = _with_observed_hours(volume, volume).select(
+        "region", "first", "last", F.pmod("h", F.lit(24)).alias("of_day"), (day("last") - day("h")).alias("age"), "messages")
+    silent = seen.select("region", "first", "last").distinct().select(
+        "*", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("of_day"), F.lit(0).alias("age"), F.lit(0).alias("messages"))
+    decay = F.lit(0.5 ** (1 / half_life_days))
+    sums = (seen.unionByName(silent).groupBy("region", "first", "last", "of_day")
+                .agg(F.sum(F.col("messages") * F.pow(decay, "age")).alias("weighted")))
+    newest = F.when(F.col("of_day") <= F.pmod("last", F.lit(24)), 0).otherwise(1)
+    oldest = day("last") - day("first") - F.when(F.col("of_day") >= F.pmod("first", F.lit(24)), 0).otherwise(1)
+    weights = (F.pow(decay, newest) - F.pow(decay, oldest + 1)) / (1 - decay)
     producers = read_table(spark, root, PRODUCERS).select(
         F.col("region").alias("_region"),
         F.when(F.col("enabled"), F.col("qps").cast("bigint") * 3600).otherwise(F.lit(0).cast("bigint"))
          .alias("hourly_capacity"))
-    out = base.select(
-        "region",
-        tp.add_micros(F.timestamp_micros(F.unix_micros(F.to_utc_timestamp(F.col("_last").cast("timestamp"), "UTC"))
-                                         + F.col("hod") * tp.MICROS_PER_HOUR), tp.MICROS_PER_DAY).alias("hour"),
-        (F.col("_sum") / days * trend).alias("forecast_messages"),
-        (F.col("_sum") / days).alias("seasonal_mean"))
-    return (out.join(F.broadcast(producers), out["region"] == producers["_region"], "left")
-               .drop("_region"))
+    out = sums.select(
+        "region", F.timestamp_micros(((day("last") + 1) * 24 + F.col("of_day")) * tp.MICROS_PER_HOUR).alias("hour"),
+        F.when(newest <= oldest, F.col("weighted") / weights).otherwise(0.0).alias("forecast_messages"))
+    return out.join(F.broadcast(producers), out["region"] == producers["_region"], "left").drop("_region")
 
 
 def anomalous_url_activity(spark: SparkSession, root: str, z: float = 3.0, min_messages: int = 5) -> DataFrame:
     """Page-hours whose review volume or positive share departs from the page's own baseline.
 
     Baseline per page: mean and standard deviation of its hourly volume over
-    the hours it was reviewed, and its overall positive share.  A page-hour
+    all observed hours, silent ones included, and its overall positive share.  A page-hour
     is flagged when it has at least ``min_messages`` reviews and either its
     volume is ``z`` standard deviations above the mean (a burst, as in
     review bombing) or its positive count is ``z`` binomial standard
@@ -401,8 +398,12 @@ def anomalous_url_activity(spark: SparkSession, root: str, z: float = 3.0, min_m
         F.count(F.lit(1)).alias("messages"),
         F.count(F.when(F.col("page_score") > sentiment.THRESHOLD, 1)).alias("positive"))
     base = hourly.groupBy("url").agg(
-        F.avg("messages").alias("baseline_mean"), F.stddev_pop("messages").alias("baseline_std"),
+        F.sum("messages").alias("_total"), F.sum(F.col("messages") * F.col("messages")).alias("_squares"),
         (F.sum("positive") / F.sum("messages")).alias("baseline_share"))
+    hours = F.col("last") - F.col("first") + 1
+    base = _with_observed_hours(base, hourly.select(F.floor(F.unix_micros("hour") / tp.MICROS_PER_HOUR).alias("h"))).select(
+        "url", "baseline_share", (F.col("_total") / hours).alias("baseline_mean"),
+        F.sqrt(F.greatest(F.col("_squares") / hours - F.pow(F.col("_total") / hours, F.lit(2)), F.lit(0.0))).alias("baseline_std"))
     j = hourly.join(base, "url")
     volume_z = F.when(F.col("baseline_std") > 0,
                       (F.col("messages") - F.col("baseline_mean")) / F.col("baseline_std"))
