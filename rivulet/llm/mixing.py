@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DOCS_PER_BLOCK = 32
-FILL_BLOCKS = 8
 MAX_BLOCKS = 4096
 MAX_REPEATS = 3
 BROADCAST_SOURCES = 10_000
@@ -81,14 +80,54 @@ def _with_sources(rows: DataFrame, sources: DataFrame) -> DataFrame:
     return rows.join(plan, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
 
 
+def _in_blocks(sized: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
+    """Add the source's plan, a random `block`, and `tier`: 0 up to twice the source's mean size, one more for each doubling."""
+    doublings = F.ceil(F.log2(F.col("size") * F.col("n_docs") / F.nullif(F.col("source_size"), F.lit(0)))) - 1
+    return (_with_sources(sized, sources).withColumn("block", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.col("blocks")))
+            .withColumn("tier", F.greatest(F.lit(0), doublings)))
+
+
+def _swaps(placed: DataFrame, sources: DataFrame) -> DataFrame:
+    """Add how the part of a pass meets `rest`: blocks before `whole`, but for the documents that are swapped.
+
+    The next whole block does not fit. Documents of all later blocks fill the gap, or where their shorter ones cannot,
+    that block is taken too and as many words are left out (`trim`). Shorter documents are swapped first, so that a
+    very long one neither leaves a gap nor overshoots. `open` words are swapped: the cells (tier, block) before
+    `last_cell`, which hold `before` words, and some documents of that one. No block from `reached` on gives any.
+    """
+    source = Window.partitionBy("source")
+    at_most = lambda value, of: F.coalesce(F.max(F.when(of, F.col(value))).over(source), F.lit(0))
+    short = lambda of: F.coalesce(F.sum(F.when(of & (F.col("tier") == 0), F.col("words"))).over(source), F.lit(0))
+    cells = (placed.groupBy("source", "block", "tier", "rest").agg(F.sum("size").alias("words"))
+             .withColumn("until", F.sum("words").over(source.orderBy("block")))  # all tiers of a block have one value
+             .withColumn("end", F.col("block") + 1).withColumn("fits", F.col("until") <= F.col("rest"))
+             .withColumn("given", at_most("until", F.col("fits"))).withColumn("whole", at_most("end", F.col("fits")))
+             .withColumn("next_end", F.min(F.when(~F.col("fits"), F.col("end"))).over(source))
+             .withColumn("over", F.min(F.when(~F.col("fits"), F.col("until"))).over(source) - F.col("rest"))
+             .withColumn("gap", F.col("rest") - F.col("given"))
+             .withColumn("trim", F.coalesce((short(~F.col("fits")) < F.col("gap")) & (short(F.col("end") <= F.col("next_end")) >= F.col("over")), F.lit(False)))
+             .withColumn("whole", F.when(F.col("trim"), F.col("next_end")).otherwise(F.col("whole")))
+             .withColumn("open", F.when(F.col("trim"), F.col("over")).otherwise(F.col("gap")))
+             .withColumn("swappable", (F.col("block") < F.col("whole")) == F.col("trim")))
+    so_far = Window.partitionBy("source", "swappable").orderBy("tier", "block").rowsBetween(Window.unboundedPreceding, -1)
+    cells = cells.withColumn("before", F.coalesce(F.sum("words").over(so_far), F.lit(0)))
+    used = F.col("swappable") & (F.col("before") < F.col("open"))
+    plan = cells.groupBy(F.col("source").alias("_source")).agg(
+        F.first("whole").alias("whole"), F.first("trim").alias("trim"), F.first("open").alias("open"),
+        F.greatest(F.first("whole"), F.max(F.when(used, F.col("end")))).alias("reached"),
+        F.max(F.when(used, F.struct("tier", "block"))).alias("last_cell"), F.max(F.when(used, F.col("before"))).alias("before"))
+    return sources.join(plan, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
+
+
 def mix_sources(docs: DataFrame, shards: int = 8, seed: int = 1) -> DataFrame:
     """How often, and into which shards, the mix takes every row of docs (doc_id, text, source).
 
     A document's size is its number of words; null, empty and blank texts have none. Sources in code point
     order, null last, weigh 1, 2, 3, repeating, and share as many words as there are in all. No source may give
     more than three times its size; what it cannot give is shared again by weight. Whole documents are taken, so
-    a source misses its target by about half of one document. Choices depend on doc_id and seed alone, so reruns
-    agree; rows that repeat an id are chosen alike. Other columns are ignored; no rows give no rows.
+    a source misses its target by about half of one document, and not of a very long one while shorter ones can
+    make up for it. Choices depend on doc_id and seed alone, so reruns agree; rows that repeat an id in a source are
+    chosen alike. Other columns are ignored; no rows give no rows.
 
     Returns doc_id, size, source_size, target, copies and shards (one for each copy).
     """
@@ -99,30 +138,21 @@ def mix_sources(docs: DataFrame, shards: int = 8, seed: int = 1) -> DataFrame:
     sources = (sources.withColumn("blocks", blocks).withColumn("passes", passes)
                .withColumn("rest", F.col("target") - F.col("passes") * F.col("source_size")).checkpoint())
 
-    placed = _with_sources(sized, sources.select("source", "blocks", "passes", "rest"))
-    placed = placed.withColumn("block", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.col("blocks")))
-    in_order = Window.partitionBy("source").orderBy("block")
-    filled = (placed.groupBy("source", "block", "rest").agg(F.sum("size").alias("words"))
-              .withColumn("until", F.sum("words").over(in_order)).where("until <= rest")
-              .groupBy("source").agg((F.max("block") + 1).alias("whole"), F.max("until").alias("given")))
-    # Blocks without documents count as taken when a later one is.
-    sources = (sources.join(filled.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")), "left")
-               .drop("_source").fillna(0, ["whole", "given"]).withColumn("open", F.col("rest") - F.col("given"))
-               .withColumn("units", F.col("passes") * F.col("blocks") + F.least(F.col("whole") + 1, "blocks")))
-    sources = _deal(sources, shards, seed).drop("n_docs", "weight", "rest", "given").checkpoint()
-
-    # The next blocks give as many documents as still fit; those that would fill an eighth of the gap come last.
-    placed = _with_sources(sized, sources).withColumn("block", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.col("blocks")))
-    after = placed.where("block >= whole")
-    first = after.groupBy("source").agg(F.min("block").alias("next")).withColumnRenamed("source", "_source")
-    fill = Window.partitionBy("source").orderBy(F.col("size") > F.col("open") / 8, F.xxhash64(F.lit(seed + 1), "doc_id"), "doc_id")
-    extra = (after.join(first, F.col("source").eqNullSafe(F.col("_source")) & (F.col("block") < F.col("next") + FILL_BLOCKS))
-             .withColumn("until", F.sum("size").over(fill.rowsBetween(Window.unboundedPreceding, 0)))
-             .where("until - size / 2 <= open and open > 0").select(F.col("doc_id").alias("_extra")).distinct())
-    copies = F.col("passes") + F.when((F.col("block") < F.col("whole")) | F.col("_extra").isNotNull(), 1).otherwise(0)
-    unit = lambda copy: copy * F.col("blocks") + F.when(copy < F.col("passes"), F.col("block")).otherwise(F.least("block", "whole"))
-    shard = lambda copy: F.size(F.filter("bounds", lambda bound: bound <= unit(copy)))
-    return (placed.join(extra, F.col("doc_id").eqNullSafe(F.col("_extra")), "left")
+    placed = _in_blocks(sized, sources.select("source", "source_size", "n_docs", "blocks", "rest"), seed)
+    sources = _swaps(placed, sources).withColumn("units", F.col("passes") * F.col("blocks") + F.col("reached"))
+    sources = _deal(sources, shards, seed).drop("weight", "rest", "reached").checkpoint()
+
+    placed = _in_blocks(sized, sources, seed)
+    swappable = placed.where((F.col("block") < F.col("whole")) == F.col("trim")).withColumn("cell", F.struct("tier", "block"))
+    in_cell = Window.partitionBy("source").orderBy(F.xxhash64(F.lit(seed + 1), "doc_id"), "doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    last = (swappable.where("cell = last_cell").withColumn("until", F.col("before") + F.sum("size").over(in_cell))
+            .where("until - size / 2 <= open"))
+    swapped = (swappable.where("cell < last_cell").select("doc_id", "source").union(last.select("doc_id", "source")).distinct()
+               .toDF("_swapped_id", "_swapped_source").withColumn("_swapped", F.lit(True)))
+    once_more = (F.col("block") < F.col("whole")) != F.coalesce("_swapped", F.lit(False))
+    copies = F.col("passes") + once_more.cast("int")
+    shard = lambda copy: F.size(F.filter("bounds", lambda bound: bound <= copy * F.col("blocks") + F.col("block")))
+    return (placed.join(swapped, F.col("doc_id").eqNullSafe(F.col("_swapped_id")) & F.col("source").eqNullSafe(F.col("_swapped_source")), "left")
             .withColumn("copies", F.least(copies, F.lit(MAX_REPEATS)).cast("int"))
             .withColumn("shards", F.when(F.col("copies") > 0, F.transform(F.sequence(F.lit(0), F.col("copies") - 1), shard))
                         .otherwise(F.array().cast("array<int>")))

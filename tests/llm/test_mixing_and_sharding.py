@@ -49,6 +49,15 @@ def test_sources_meet_their_targets(sources):
     assert max(load.values()) < 2 * min(load.values())
 
 
+def test_very_long_documents_do_not_move_a_source_off_its_target(table):
+    rows = [("w " * 12_000 if i == 0 else "w " * 30, f"s{s:02}") for s in range(12) for i in range(401)] + [("w " * 30, "z")] * 6400
+    docs = table([(i, *row) for i, row in enumerate(rows)])
+    found = (mix_sources(docs).join(docs.select("doc_id", "source"), "doc_id")
+             .groupBy("source").agg(F.sum(F.col("size") * F.col("copies")).alias("taken"), F.first("target").alias("target")).collect())
+    assert len(found) == 13
+    assert {r.source: round(r.taken - r.target) for r in found if abs(r.taken - r.target) > 15} == {}
+
+
 def test_mixed_documents_repeat_rows_as_planned(sources):
     mixed = mixed_documents(sources)
     assert mixed.columns == sources.columns
