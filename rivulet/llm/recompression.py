@@ -191,11 +191,12 @@ def in_two_documents(rows: DataFrame, key: str, id: str = "doc_id") -> DataFrame
             .where("first_id < last_id").select(key, "first_id"))
 
 
-def settle(read: DataFrame) -> tuple[DataFrame, DataFrame]:
+def settle(read: DataFrame, crowd: int | None = None) -> tuple[DataFrame, DataFrame]:
     """For each document, the stretches that an earlier one has as a whole (copied), and those still to compare (open).
 
     A stretch that is known by a shared symbol needs no closer look where an earlier document has the same one.
     Only the first document of each distinct stretch compares windows, and only with others of that symbol.
+    Where more than `crowd` distinct stretches have one symbol, they are listed as crowded and not as open.
     """
     found = read.select("doc_id", F.explode(F.arrays_zip("symbols", "stretches")).alias("x")).select("doc_id", "x.*")
     found = found.toDF("doc_id", "symbol", "stretch")
@@ -203,9 +204,15 @@ def settle(read: DataFrame) -> tuple[DataFrame, DataFrame]:
     copied = (shared.join(in_two_documents(shared, "stretch"), "stretch").where("doc_id > first_id")
               .groupBy("doc_id").agg(F.collect_set("stretch").alias("copied")))
     distinct = shared.groupBy("symbol", "stretch").agg(F.min("doc_id").alias("doc_id"))
-    to_compare = distinct.join(in_two_documents(distinct, "symbol").select("symbol"), "symbol")
-    to_compare = to_compare.groupBy("doc_id").agg(F.collect_set("stretch").alias("open")).checkpoint()
-    return copied, to_compare
+    if crowd is None:
+        to_compare = distinct.join(in_two_documents(distinct, "symbol").select("symbol"), "symbol")
+        return copied, to_compare.groupBy("doc_id").agg(F.collect_set("stretch").alias("open")).checkpoint()
+    symbols = (distinct.groupBy("symbol").agg((F.count("*") > crowd).alias("many"), (F.min("doc_id") < F.max("doc_id")).alias("two"))
+               .where("two").drop("two"))
+    to_compare = distinct.join(symbols, "symbol").groupBy("doc_id").agg(
+        F.collect_set(F.when(~F.col("many"), F.col("stretch"))).alias("open"),
+        F.collect_set(F.when(F.col("many"), F.col("stretch"))).alias("crowded"))
+    return copied, to_compare.checkpoint()
 
 
 def _repeats(read: DataFrame, texts: DataFrame) -> DataFrame:

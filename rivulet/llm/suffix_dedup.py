@@ -3,7 +3,8 @@
 Each 50-byte window is known by the least hash among its shorter substrings, so equal windows are known alike.
 Windows in a row that are known alike form a stretch. Stretches that documents share as a whole are settled by
 their hash. Where stretches differ but are known alike, their suffixes are sorted in tasks, and suffixes that
-agree in their first 50 bytes stand side by side.
+agree in their first 50 bytes stand side by side. A phrase that very many texts share makes too many such
+stretches for one task; their windows are compared by hash instead, spread over all tasks.
 
 Sorting is deep-shallow: multikey quicksort by eight bytes at a time up to a shallow depth, and a blind trie
 for suffixes that agree so far.
@@ -19,13 +20,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .recompression import among, lists, settle, stretches
+from .recompression import among, in_two_documents, lists, settle, stretches
 from .text import Spans, join_texts, map_texts, owners, slices
 
 WINDOW = 50
 GRAM = 24
 SHALLOW = 24
 SORT_TOGETHER = 1 << 17
+CROWD = 1 << 14  # stretches of at most 99 bytes that one task sorts
 
 
 def window_grams(body: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -131,6 +133,16 @@ def _regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array([body[at[firsts[i]]:at[ends[i]] + WINDOW].tobytes() for i in chosen], pa.binary())], ["doc_id", "symbol", "region"])
 
 
+def _crowded_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The windows, as hashes, of each text's crowded stretches."""
+    for part, body, offsets in slices(batches):
+        at, hashes, known_by = window_grams(body, offsets)
+        _, content = stretches(at, hashes, known_by, WINDOW)
+        cuts = np.searchsorted(at, offsets)
+        windows = [np.unique(hashes[a:b][among(content[a:b], w)]) for a, b, w in zip(cuts, cuts[1:], part.column("crowded"), strict=False)]
+        yield pa.RecordBatch.from_arrays([part.column("doc_id"), lists(windows)], ["doc_id", "windows"])
+
+
 def _sorted_repeats(rows: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
     body = np.frombuffer(b"".join(r[2] for r in rows), np.uint8)
     offsets = np.cumsum([0, *(len(r[2]) for r in rows)])
@@ -186,10 +198,13 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
     read = map_texts(texts, _read, "doc_id long, n_bytes long, digest string, symbols array<long>, stretches array<long>").checkpoint()
-    copied, to_compare = settle(read)
-    regions = map_texts(join_texts(texts, to_compare), _regions, "doc_id long, symbol long, region binary")
+    copied, to_compare = settle(read, CROWD)
+    regions = map_texts(join_texts(texts, to_compare.where("size(open) > 0")), _regions, "doc_id long, symbol long, region binary")
+    in_crowds = map_texts(join_texts(texts, to_compare.where("size(crowded) > 0")), _crowded_windows, "doc_id long, windows array<long>")
+    in_crowds = in_crowds.checkpoint().select("doc_id", F.explode("windows").alias("window"))
+    in_crowds = in_crowds.join(in_two_documents(in_crowds, "window"), "window").where("doc_id > first_id").select("doc_id", "window")
     repeated = (map_texts(regions.repartition("symbol").sortWithinPartitions("symbol"), _sort, "doc_id long, window long")
-                .groupBy("doc_id").agg(F.collect_set("window").alias("repeated")))
+                .union(in_crowds).groupBy("doc_id").agg(F.collect_set("window").alias("repeated")))
     changed = map_texts(join_texts(texts, copied.join(repeated, "doc_id", "full").checkpoint()), _remove,
                         "doc_id long, n_removed long, n_spans long, kept_bytes binary")
     none = F.lit(0).cast("long")

@@ -1,8 +1,10 @@
 import hashlib
 import random
+from collections import Counter
 
 import numpy as np
 
+from rivulet.llm import suffix_dedup
 from rivulet.llm.suffix_dedup import equal_suffixes, remove_repeated_bytes
 
 
@@ -31,6 +33,25 @@ def test_removal_matches_brute_force(table, odd_texts):
     assert remove_repeated_bytes(table([])).count() == 0
 
 
+def test_a_phrase_in_most_texts_is_not_sorted_in_one_task(table, monkeypatch):
+    sort = suffix_dedup._sort
+
+    def sort_few(batches):
+        batches = list(batches)
+        symbols = Counter(s for b in batches for s in b.column("symbol").to_pylist())
+        assert max(symbols.values(), default=0) <= 50
+        yield from sort(batches)
+
+    monkeypatch.setattr(suffix_dedup, "CROWD", 50, raising=False)
+    monkeypatch.setattr(suffix_dedup, "_sort", sort_few)
+    rng = random.Random(6)
+    letters = lambda n: "".join(rng.choice("abcde é") for _ in range(n))
+    common, rare = letters(47), letters(70)
+    texts = [letters(60) + common + letters(60) + (rare[i % 9:] if i % 40 == 0 else "") for i in range(400)]
+    found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in remove_repeated_bytes(table(texts)).collect()}
+    assert [found[i] for i in range(len(texts))] == brute_force(texts)
+
+
 def test_suffixes_are_sorted_and_grouped():
     rng = np.random.default_rng(2)
     body = np.tile(rng.integers(97, 99, 90).astype(np.uint8), 5)
