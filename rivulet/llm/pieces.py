@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .text import map_texts
+from .text import map_texts, slices
 
 _U = np.uint64
 _BASE = _U(0x9E3779B97F4A7C15)
@@ -259,7 +259,7 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     repeated rows stay repeated.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch, _, _ in slices(batches):
             texts = batch.column("text")
             pieces = model.encode(texts)
             exact = pc.equal(model.decode(pieces), pc.fill_null(texts, ""))
