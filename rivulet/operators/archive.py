@@ -19,7 +19,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rivulet.operators.sinks import listing_parallelism
+from rivulet.operators.sinks import Versions, listing_parallelism
 
 TARGET_BYTES = 128 << 20
 MS_PER_DAY = 86_400_000
@@ -34,11 +34,8 @@ class Archive:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-        self._fs = self._path(self.folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    def _found(self, pattern: str) -> list[str]:
-        return [str(s.getPath()) for s in self._fs.globStatus(self._path(f"{self.folder}/{pattern}")) or []]
+        self._merges = Versions(spark, f"{self.folder}/_merged")
+        self._found = Versions(spark, self.folder).found
 
     def _scan(self, kind: str = "text") -> DataFrame:
         """The window files, replaced or not. A stream's own log says which of its files count."""
@@ -57,34 +54,22 @@ class Archive:
         return rows
 
     def _runs(self) -> list[str]:
-        """The folders of all published runs, oldest first."""
-        runs = []
-        for marker in sorted(self._found("_merged/_version=*"), key=lambda name: int(name.rpartition("=")[2])):
-            stream = self._fs.open(self._path(marker))
-            runs.append(f"{self.folder}/_merged/run={stream.readLine()}")
-            stream.close()
-        return runs
-
-    def _publish(self, number: int, run: str) -> None:
-        """Make a run current. The marker must not exist yet, so of runs that began from the same state one wins."""
-        stream = self._fs.create(self._path(f"{self.folder}/_merged/_version={number}"), False)
-        stream.write(bytearray(f"{run}\n".encode()))
-        stream.close()
+        """The folders of all published merges, oldest first."""
+        return [f"_merged/{run}" for run, in self._merges.all().values()]
 
     def replaced_files(self) -> DataFrame:
         """file: the files whose lines have been merged."""
-        runs = [f"{run}/replaced" for run in self._runs()]
+        runs = [f"{self.folder}/{run}/replaced" for run in self._runs()]
         return self.spark.read.schema("file STRING").parquet(*runs) if runs else self.spark.createDataFrame([], "file STRING")
 
     def _merged_days(self) -> dict[int, str]:
         """The folder of every merged day; a later run over a day holds all of the earlier one."""
-        return {int(folder.rpartition("=")[2]): folder for run in self._runs()
-                for folder in self._found(f"{run.removeprefix(self.folder + '/')}/lines/day=*")}
+        return {int(found.rpartition("=")[2]): f"{self.folder}/{found}" for run in self._runs() for found in self._found(f"{run}/lines/day=*")}
 
     def _small(self) -> DataFrame:
         """Lines of the window files that are current. Days without such files are not read."""
         rows = self._scan()
-        if not self._found("_merged/_version=*"):
+        if not self._runs():
             return rows
         replaced = self.replaced_files()
         days = self._scan("binaryFile").join(replaced, "file", "left_anti").select(_day().alias("day")).distinct().collect()
@@ -121,8 +106,8 @@ class Archive:
         Afterwards such a day has at most one file for every ``target_bytes`` of text, rounded up. The lines of a
         window stay in one file unless they alone exceed the target.
         """
-        runs, run = self._runs(), uuid.uuid4().hex
-        work = f"{self.folder}/_merged/run={run}"
+        number, run = len(self._runs()), f"run={uuid.uuid4().hex}"
+        work = f"{self.folder}/_merged/{run}"
         current = self._current()
         sizes = current.groupBy("window_start_ms", "file").agg(F.sum(F.octet_length("value") + 1).alias("bytes")).withColumn("day", _day())
         sizes.write.parquet(f"{work}/found")
@@ -141,5 +126,5 @@ class Archive:
         (placed.select("window_start_ms", "value", "day", "part").repartition("day", "part")
                .sortWithinPartitions("day", "part", "window_start_ms").write.partitionBy("day", "part").parquet(f"{work}/lines"))
         sizes.select("file").distinct().write.parquet(f"{work}/replaced")
-        self._publish(len(runs), run)
+        self._merges.publish(number, [run])
         return True

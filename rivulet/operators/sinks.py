@@ -6,14 +6,15 @@
   named adds them once, however often it is retried;
 * ``insert_missing`` adds only rows whose key is not stored yet (the first
   write wins), so a retried or repeated batch changes nothing;
-* ``replace`` writes a complete new version and then publishes it by
-  creating a version marker, an atomic file creation: readers see the old
-  rows or the new rows, never a mix.
+* ``replace`` writes new contents for the rows that were read before, and
+  then publishes them: readers see the old rows or the new rows, never a mix.
 
 Data lives in ``<path>/v=<n>/run=<id>/``: every write is one run folder, and
 readers take only runs that hold the ``_SUCCESS`` file which Spark writes
-last, so a write that is cut off adds nothing.  The current version is the
-largest ``n`` with a ``_version=<n>`` marker.  Old versions are left in place.
+last, so a write that is cut off adds nothing.  A marker file ``_version=<n>``
+publishes each replacement: it names the new run and all runs replaced so far.
+Runs that it does not name stay part of the table, so rows appended while a
+replacement is being written are kept.  Replaced runs are left in place.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 from rivulet.functions.encoding import review_json
 
 _MARKER = re.compile(r"_version=(\d+)\Z")
+_END = "end"
 
 
 def read_through(df: DataFrame) -> None:
@@ -35,49 +37,71 @@ def read_through(df: DataFrame) -> None:
     df.write.format("noop").mode("overwrite").save()
 
 
+class Versions:
+    """Numbered marker files in a folder, each a list of lines. A number can be published once."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self.folder = folder.rstrip("/")
+        self._fs = self._jpath(self.folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def found(self, pattern: str) -> list[str]:
+        """Paths below the folder that match a pattern, without the folder's own."""
+        root = self._jpath(self.folder).toUri().getPath()
+        paths = self._fs.globStatus(self._jpath(f"{self.folder}/{pattern}")) or []
+        return [status.getPath().toUri().getPath().removeprefix(f"{root}/") for status in paths]
+
+    def all(self) -> dict[int, list[str]]:
+        """The lines of every published version. A marker without its last line is still being written."""
+        out = {}
+        for name in self.found("_version=*"):
+            if m := _MARKER.match(name):
+                stream = self._fs.open(self._jpath(f"{self.folder}/{name}"))
+                lines = bytes(stream.readAllBytes()).decode().splitlines()
+                stream.close()
+                if lines and lines[-1] == _END:
+                    out[int(m.group(1))] = lines[:-1]
+        return dict(sorted(out.items()))
+
+    def publish(self, number: int, lines: list[str]) -> None:
+        """Create a version's marker; fails if it exists."""
+        stream = self._fs.create(self._jpath(f"{self.folder}/_version={number}"), False)
+        stream.write(bytearray("".join(f"{line}\n" for line in [*lines, _END]).encode()))
+        stream.close()
+
+
 class ParquetTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        jvm = spark.sparkContext._jvm
-        self._jpath = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._jpath(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    # -- versions
-    def _versions(self) -> list[int]:
-        p = self._jpath(self.path)
-        if not self._fs.exists(p):
-            return []
-        out = []
-        for status in self._fs.listStatus(p):
-            m = _MARKER.match(status.getPath().getName())
-            if m:
-                out.append(int(m.group(1)))
-        return sorted(out)
+        self._markers = Versions(spark, self.path)
+        self._read: list[str] | None = None
 
     def current_version(self) -> int | None:
-        v = self._versions()
-        return v[-1] if v else None
-
-    def _data(self, version: int) -> str:
-        return f"{self.path}/v={version}"
-
-    def _publish(self, version: int) -> None:
-        self._fs.create(self._jpath(f"{self.path}/_version={version}"), False).close()
+        return max(self._markers.all(), default=None)
 
     def exists(self) -> bool:
         return self.current_version() is not None
 
     # -- reads and writes
     def read(self) -> DataFrame:
-        v = self.current_version()
-        if v is None:
+        runs = self._current_runs()
+        if runs is None:
             raise FileNotFoundError(f"table {self.path} does not exist")
-        return self.spark.read.parquet(*self._complete_runs(f"v={v}/run=*"))
+        self._read = runs
+        return self.spark.read.parquet(*(f"{self.path}/{run}" for run in runs))
+
+    def _current_runs(self) -> list[str] | None:
+        """Complete runs, without those replaced and those of replacements that were never published."""
+        versions = self._markers.all()
+        if not versions:
+            return None
+        new, *replaced = versions[max(versions)] or [None]
+        gone = set(replaced)
+        return [run for run in self._complete_runs("v=*/run=*") if run == new or (run not in gone and "/run=replaced-" not in run)]
 
     def _complete_runs(self, pattern: str) -> list[str]:
-        found = self._fs.globStatus(self._jpath(f"{self.path}/{pattern}/_SUCCESS")) or []
-        return [str(status.getPath().getParent()) for status in found]
+        return [name.removesuffix("/_SUCCESS") for name in self._markers.found(f"{pattern}/_SUCCESS")]
 
     def holds(self, once: str) -> bool:
         """Whether a write of this name is complete, in the current version or an earlier one."""
@@ -85,15 +109,17 @@ class ParquetTable:
 
     def read_run(self, run: str) -> DataFrame:
         """Rows written by one ``append``/``insert_missing`` call."""
-        return self.spark.read.parquet(self._run(self.current_version(), run))
-
-    def _run(self, version: int, run: str) -> str:
-        return f"{self._data(version)}/run={run}"
+        return self.spark.read.parquet(*(f"{self.path}/{found}" for found in self._complete_runs(f"v=*/run={run}")))
 
     def create_if_missing(self, schema) -> None:
+        """Create an empty table. Of jobs that do so at once, each may go on with the table."""
         if not self.exists():
-            self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(self._run(0, "created"))
-            self._publish(0)
+            self.spark.createDataFrame([], schema).write.parquet(f"{self.path}/v=0/run=created-{uuid.uuid4().hex}")
+            try:
+                self._markers.publish(0, [])
+            except Exception:
+                if not self.exists():
+                    raise
 
     def append(self, df: DataFrame, once: str | None = None) -> str | None:
         """Append rows; the table is created with their schema if missing. Returns the run id.
@@ -105,7 +131,7 @@ class ParquetTable:
             read_through(df)
             return None
         run = f"{once or 'r'}-{uuid.uuid4().hex}"
-        df.write.parquet(self._run(self.current_version(), run))
+        df.write.parquet(f"{self.path}/v={self.current_version()}/run={run}")
         return run
 
     def insert_missing(self, df: DataFrame, keys: list[str]) -> str:
@@ -115,11 +141,17 @@ class ParquetTable:
         return self.append(df.dropDuplicates(keys).join(stored, keys, "left_anti"))
 
     def replace(self, df: DataFrame) -> None:
-        """Publish ``df`` as the table's complete new contents, atomically."""
-        v = self.current_version()
-        nxt = 0 if v is None else v + 1
-        df.write.mode("overwrite").parquet(self._run(nxt, "replaced"))
-        self._publish(nxt)
+        """Publish ``df`` in place of the rows that this object last read, or of all rows if it read none.
+
+        Rows that other jobs appended since then stay. Of two replacements at once, the second fails.
+        """
+        versions = self._markers.all()
+        number = max(versions, default=-1) + 1
+        old = (self._read if self._read is not None else self._current_runs()) or []
+        run = f"v={number}/run=replaced-{uuid.uuid4().hex}"
+        df.write.parquet(f"{self.path}/{run}")
+        self._markers.publish(number, [run, *(versions[number - 1][1:] if number else []), *old])
+        self._read = None
 
 
 def to_table_schema(df: DataFrame) -> DataFrame:

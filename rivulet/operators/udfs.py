@@ -5,8 +5,8 @@ and returns rows of the same shape, one out for one in.  Two forms exist:
 
 * an *expression plug-in* returns ``{column: Column}`` and stays in the JVM
   (the shipped sentiment labeller is one);
-* a *row plug-in* is a Python object with ``apply(row: dict) -> dict``, built
-  once per partition and run on Arrow batches with ``mapInArrow``.
+* a *row plug-in* is any Python class with ``apply(row: dict) -> dict``, named
+  in full, set up once per worker and run on Arrow batches with ``mapInArrow``.
 
 A job names its plug-in at launch.  The name is resolved once, on the driver,
 against the catalog of plug-ins deployed on the workers:
@@ -24,11 +24,14 @@ a usable row plug-in                           the plug-in runs
 from __future__ import annotations
 
 import datetime as dt
+import importlib
 import logging
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -141,47 +144,58 @@ def apply_named_udf(df: DataFrame, name: str | None, catalog: DataFrame | None =
     return apply_expression_plugin(df, EXPRESSION_PLUGINS[res.class_name], clock)
 
 
+def load_plugin(name: str) -> type:
+    """The row plug-in class of a full name, ``package.module.Class``.
+
+    A name that cannot be loaded raises ``LookupError``; a class without an ``apply`` method raises ``TypeError``.
+    The class is sent to the workers by value, so its module need not be installed there. Packages that it
+    imports must be, or be added with ``SparkContext.addPyFile``.
+    """
+    module, _, attribute = name.strip().rpartition(".")
+    try:
+        loaded = importlib.import_module(module)
+        plugin = getattr(loaded, attribute)
+    except (ImportError, AttributeError, ValueError) as missing:
+        raise LookupError(f"plug-in {name!r} cannot be loaded: {missing}") from missing
+    if not isinstance(plugin, type) or not callable(getattr(plugin, "apply", None)):
+        raise TypeError(f"{name!r} is not a row plug-in: it needs a class with an apply method")
+    if not module.startswith("rivulet."):
+        cloudpickle.register_pickle_by_value(loaded)
+    return plugin
+
+
+# Plug-ins that this worker process has set up, by the launch that asked for them.
+_SET_UP: dict[str, object] = {}
+
+
 def apply_row_udf(df: DataFrame, factory: Callable[[], object],
                   required: tuple[str, ...] = ("url", "page_score")) -> DataFrame:
     """Run a Python row plug-in ``factory().apply(row) -> row`` on every row.
 
-    The plug-in is built once per partition.  Each input row yields exactly
-    one output row with the same columns; returning None, changing the
-    columns or nulling a required field fails the task.
+    ``factory`` is called once in each worker process, however many tasks it runs. Each input row yields exactly one
+    output row with the same columns. A plug-in that raises, returns something else, or leaves a required
+    field null fails the task, and with it the job.
     """
     schema = df.schema
-    names = schema.fieldNames()
-    arrow_schema = None
+    names = set(schema.fieldNames())
+    launch = uuid.uuid4().hex
+
+    def checked(row: dict) -> dict:
+        if not isinstance(row, dict) or row.keys() != names:
+            raise ValueError(f"a row plug-in must return a row with the columns {sorted(names)}")
+        for field in required:
+            if row[field] is None:
+                raise ValueError(f"the row plug-in left the required field {field} null")
+        return row
 
     def run(batches):
-        nonlocal arrow_schema
-        plugin = factory()
+        # The module's own dictionary: this function is sent with a copy of what it names.
+        held = importlib.import_module("rivulet.operators.udfs")._SET_UP
+        if launch not in held:
+            held.clear()
+            held[launch] = factory()
+        apply = held[launch].apply
         for batch in batches:
-            out = []
-            for row in batch.to_pylist():
-                result = plugin.apply(dict(row))
-                if result is None or list(result.keys()) != names:
-                    raise ValueError("row plug-in must return a row with the same columns")
-                for field in required:
-                    if result[field] is None:
-                        raise ValueError(f"row plug-in nulled required field {field}")
-                out.append(result)
-            yield pa.RecordBatch.from_pylist(out, schema=batch.schema)
+            yield pa.RecordBatch.from_pylist([checked(apply(row)) for row in batch.to_pylist()], schema=batch.schema)
 
     return df.mapInArrow(run, schema)
-
-
-class SentimentRowPlugin:
-    """Row form of the sentiment labeller; reads the clock once per row."""
-
-    def __init__(self, clock: Callable[[], dt.datetime] | None = None):
-        self._clock = clock or (lambda: dt.datetime.now(dt.timezone.utc))
-
-    def apply(self, row: dict) -> dict:
-        score = row["page_score"]
-        if score is None:
-            raise ValueError("page_score is required")
-        out = dict(row)
-        out["sentiment"] = sentiment.POSITIVE if score > sentiment.THRESHOLD else sentiment.NEGATIVE
-        out["processing_time"] = sentiment.truncate_to_ms(self._clock())
-        return out

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions import sentiment
 from rivulet.operators import parsing, sinks, udfs
-from rivulet.sources.files import select_by_glob
+from rivulet.sources.files import read_text_lines, select_by_glob
 from rivulet.sources.tables import CHECKED_LINES, LINES, MESSAGES, UDF_CATALOG, read_table, work_folder
 
 ALL_FILES = "**"
@@ -118,6 +118,39 @@ def files_to_table_with_quarantine(spark: SparkSession, root: str, glob: str = A
         judged.unpersist()
 
 
+def text_files_to_table(spark: SparkSession, pattern: str, name: str | None = udfs.SENTIMENT_LABELER,
+                        catalog: DataFrame | None = None, clock: dt.datetime | None = None,
+                        target: str | None = None) -> DataFrame:
+    """Load the lines of the text files that ``pattern`` names, plain or compressed, and quarantine invalid ones.
+
+    Lines are read and judged once, and stored as the load's log; valid ones are then appended to
+    ``<target>/review_table``, and invalid ones to ``<target>/quarantine`` with their reason. Returns the log:
+    path, outcome, the review columns of loaded lines, and the raw text of others.
+    """
+    folder = target or work_folder(spark, "text-load")
+    judged = parsing.with_verdict(read_text_lines(spark, pattern))
+    outcomes = _with_outcome(judged, name, catalog, run_clock(clock))
+    log = sinks.ParquetTable(spark, f"{folder}/load_log")
+    stored = log.read_run(log.append(outcomes.select("path", "outcome", "url", "page_score", "sentiment", "processing_time", "raw")))
+    loaded = F.col("outcome") == LOADED
+    sinks.ParquetTable(spark, f"{folder}/review_table").append(sinks.to_table_schema(stored.where(loaded)))
+    sinks.ParquetTable(spark, f"{folder}/quarantine").append(stored.where(~loaded).select("path", F.col("outcome").alias("reason"), "raw"))
+    return stored
+
+
+def messages_through_plugin(messages: DataFrame, plugin: str, target: str | None = None) -> DataFrame:
+    """Append the distinct valid messages to the review table, through a row plug-in of the user's own.
+
+    ``plugin`` is the full name of a Python class, ``package.module.Class``, with ``apply(row: dict) -> dict``; see
+    :func:`rivulet.operators.udfs.apply_row_udf`. If it fails on any row, nothing is appended. Returns the appended rows.
+    """
+    spark = messages.sparkSession
+    factory = udfs.load_plugin(plugin)
+    rows = sinks.to_table_schema(parsing.conform(parsing.valid_messages(messages, ())))
+    table = sinks.ParquetTable(spark, target or work_folder(spark, "plugin-table"))
+    return table.read_run(table.append(udfs.apply_row_udf(rows, factory)))
+
+
 def files_to_table_idempotent(spark: SparkSession, root: str, globs: tuple[str, ...] = (ALL_FILES, ALL_FILES),
                               clocks: tuple[dt.datetime | None, ...] | None = None,
                               target: str | None = None) -> DataFrame:

@@ -68,22 +68,22 @@ def test_a_merge_that_is_cut_off_or_overtaken_changes_nothing(spark, messages, m
     folder = tempfile.mkdtemp(prefix="archive-")
     write(plans.published_reviews(messages), folder)
     before = content(Archive(spark, folder).lines())
-    publish = Archive._publish
+    publish = sinks.Versions.publish
 
     def stop(*_):
         raise KeyboardInterrupt
 
-    monkeypatch.setattr(Archive, "_publish", stop)
+    monkeypatch.setattr(sinks.Versions, "publish", stop)
     with pytest.raises(KeyboardInterrupt):
         Archive(spark, folder).compact()
     assert content(Archive(spark, folder).lines()) == before
 
-    def overtaken(self, number, run):
-        monkeypatch.setattr(Archive, "_publish", publish)
+    def overtaken(self, number, lines):
+        monkeypatch.setattr(sinks.Versions, "publish", publish)
         assert Archive(spark, folder).compact()
-        publish(self, number, run)
+        publish(self, number, lines)
 
-    monkeypatch.setattr(Archive, "_publish", overtaken)
+    monkeypatch.setattr(sinks.Versions, "publish", overtaken)
     with pytest.raises(Exception, match="exist"):
         Archive(spark, folder).compact()
     assert content(Archive(spark, folder).lines()) == before

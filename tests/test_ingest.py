@@ -1,6 +1,7 @@
 """Batch ingestion: strict loads, quarantine, keyed loads and the table repair."""
 
 import datetime as dt
+import gzip
 import os
 import tempfile
 
@@ -97,3 +98,23 @@ def test_repair_is_idempotent(spark, odd):
     stored = spark.read.parquet(os.path.join(odd, "review_table.parquet"))
     assert first == second and len(first) == stored.count()
     assert all(r[2] is not None for r in first if r[1] is not None)
+
+
+def test_text_files_are_loaded_and_bad_lines_set_aside(spark):
+    landing, target = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="load-")
+    # Lines made up for the test.
+    with open(os.path.join(landing, "a.jsonl"), "wb") as f:
+        f.write('﻿{"url":"a","page_score":6}\r\n\r{\'url\':\'b\',\'page_score\':\'5\'}\n{"url":"a"}'.encode())
+    with gzip.open(os.path.join(landing, "b.jsonl.gz"), "wb") as f:
+        f.write(b'{"url":"a","page_score":6}\n' * 2)
+    rows = ingest.text_files_to_table(spark, f"{landing}/*", clock=CLOCK, target=target).collect()
+    found = sorted((os.path.basename(r.path), r.outcome, r.url or "", r.page_score or 0, r.sentiment or "", r.raw or "") for r in rows)
+    assert found == [("a.jsonl", "loaded", "a", 6, "positive", ""), ("a.jsonl", "loaded", "b", 5, "negative", ""),
+                     ("a.jsonl", "malformed", "", 0, "", ""), ("a.jsonl", "missing_field", "", 0, "", '{"url":"a"}'),
+                     ("b.jsonl.gz", "loaded", "a", 6, "positive", ""), ("b.jsonl.gz", "loaded", "a", 6, "positive", "")]
+    assert [r.raw for r in rows if r.outcome == "malformed"] == [""]
+    assert sinks.ParquetTable(spark, f"{target}/review_table").read().count() == 4
+    quarantine = sinks.ParquetTable(spark, f"{target}/quarantine").read().collect()
+    assert sorted(r.reason for r in quarantine) == ["malformed", "missing_field"]
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        ingest.text_files_to_table(spark, f"{landing}/none/*", target=target)
