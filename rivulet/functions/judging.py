@@ -1,6 +1,6 @@
 """Spark column that judges review payloads.
 
-``judge_payload(col)`` returns ``STRUCT<url STRING, page_score INT, reason STRING>``.
+``with_verdict_columns`` adds ``url STRING``, ``page_score INT`` and ``reason STRING``.
 
 Two tiers keep the common case inside the JVM:
 
@@ -15,6 +15,8 @@ Two tiers keep the common case inside the JVM:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,25 +40,26 @@ URL_FIRST = r"\A" + _WS + r"\{" + _WS + _URL_PAIR + _WS + "," + _WS + _SCORE_PAI
 SCORE_FIRST = r"\A" + _WS + r"\{" + _WS + _SCORE_PAIR + _WS + "," + _WS + _URL_PAIR + _WS + r"\}" + _WS + r"\z"
 
 
-@F.arrow_udf(VERDICT_TYPE)
-def _judge_slow(values: pa.Array) -> pa.Array:
-    urls, scores, reasons = [], [], []
-    for text in values.to_pylist():
-        if text is None:
-            urls.append(None)
-            scores.append(None)
-            reasons.append(None)
-            continue
-        url, score, reason = P.judge(text)
-        urls.append(url)
-        scores.append(score)
-        reasons.append(reason)
+def _verdicts(values: pa.Array, judge: Callable) -> pa.Array:
+    verdicts = [(None, None, None) if text is None else judge(text) for text in values.to_pylist()]
+    urls, scores, reasons = zip(*verdicts, strict=True) if verdicts else ((), (), ())
     return pa.StructArray.from_arrays(
         [pa.array(urls, pa.string()), pa.array(scores, pa.int32()), pa.array(reasons, pa.string())],
         names=["url", "page_score", "reason"],
     )
 
 
+@F.arrow_udf(VERDICT_TYPE)
+def _judge_slow(values: pa.Array) -> pa.Array:
+    return _verdicts(values, P.judge)
+
+
+@F.arrow_udf(VERDICT_TYPE)
+def repaired_verdict(values: pa.Array) -> pa.Array:
+    """``url``, ``page_score`` and ``reason`` of each payload after repairs, see :func:`rivulet.functions.payload.judge_repaired`."""
+    return _verdicts(values, P.judge_repaired)
+
+
 def is_canonical(value: Column | str) -> Column:
     """True for payloads the JVM fast path decodes: exactly url and page_score."""
     v = F.col(value) if isinstance(value, str) else value
@@ -90,32 +93,6 @@ def with_verdict_columns(df: DataFrame, value: str, prefix: str = "") -> DataFra
     }).drop(m1, m2, raw, "_jv_url", "_jv_slow"))
 
 
-def judge_payload(value: Column | str) -> Column:
-    """Judge each payload as one column expression (see :func:`with_verdict_columns`)."""
-    v = F.col(value) if isinstance(value, str) else value
-    url_first = v.rlike(URL_FIRST)
-    score_first = v.rlike(SCORE_FIRST)
-    fast = url_first | score_first
-    fast_url = F.when(url_first, F.regexp_extract(v, URL_FIRST, 1)).otherwise(
-        F.regexp_extract(v, SCORE_FIRST, 2))
-    fast_score = F.when(url_first, F.regexp_extract(v, URL_FIRST, 2)).otherwise(
-        F.regexp_extract(v, SCORE_FIRST, 1)).cast("bigint")
-    in_range = fast_score.between(P.INT32_MIN, P.INT32_MAX)
-    slow = _judge_slow(F.when(v.isNotNull() & ~fast, v))
-    return (
-        F.when(v.isNull(), F.struct(
-            F.lit(None).cast("string").alias("url"), F.lit(None).cast("int").alias("page_score"),
-            F.lit(P.MALFORMED).alias("reason")))
-        .when(fast & in_range, F.struct(
-            fast_url.alias("url"), fast_score.cast("int").alias("page_score"),
-            F.lit(None).cast("string").alias("reason")))
-        .when(fast, F.struct(
-            F.lit(None).cast("string").alias("url"), F.lit(None).cast("int").alias("page_score"),
-            F.lit(P.BAD_TYPE).alias("reason")))
-        .otherwise(slow)
-    )
-
-
 @F.arrow_udf(T.ArrayType(T.StringType()))
 def payload_keys(values: pa.Array) -> pa.Array:
     """Distinct top-level keys of each payload that is one object, else null."""

@@ -1,6 +1,6 @@
 """Lenient judgement of one review payload, as plain Python.
 
-This is the per-row helper behind :func:`rivulet.functions.judging.judge_payload`.
+This is the per-row helper behind :func:`rivulet.functions.judging.with_verdict_columns`.
 It only runs inside Spark tasks, on Arrow batches, and only for payloads that
 the JVM-side fast path could not classify (anything other than the two
 canonical compact/spaced two-key objects).
@@ -48,7 +48,8 @@ _INTEGER = re.compile(r"[+-]?[0-9]+")
 _SURROGATE = re.compile("[\ud800-\udfff]")
 # Characters trimmed around a numeric string (all control characters and space).
 _NUMBER_TRIM = "".join(chr(c) for c in range(33))
-_MAX_DEPTH = 400
+# Unquoted words that are not text.
+_LITERALS = {"true": True, "false": False, "null": None}
 
 
 class _Malformed(Exception):
@@ -101,108 +102,97 @@ def _string(s: str, i: int, n: int) -> tuple[str, int]:
             raise _Malformed
 
 
-def _value(s: str, i: int, n: int, depth: int):
-    i = _skip(s, i, n)
-    if i >= n:
-        raise _Malformed
-    c = s[i]
-    if c == "{":
-        return _object(s, i, n, depth + 1)
-    if c == "[":
-        return _array(s, i, n, depth + 1)
-    if c == '"' or c == "'":
-        return _string(s, i, n)
-    m = _WORD.match(s, i)
-    if m is None:
+def _key(s: str, i: int, n: int) -> tuple[str, int]:
+    """An object's key and the position after its colon."""
+    if i < n and s[i] in "\"'":
+        key, i = _string(s, i, n)
+    elif m := _WORD.match(s, i):
+        key, i = m.group(), m.end()
+    else:
         raise _Malformed
-    word = m.group()
-    if word == "true":
-        return True, m.end()
-    if word == "false":
-        return False, m.end()
-    if word == "null":
-        return None, m.end()
-    return word, m.end()
-
-
-def _object(s: str, i: int, n: int, depth: int):
-    if depth > _MAX_DEPTH:
+    i = _skip(s, i, n)
+    if i >= n or s[i] != ":":
         raise _Malformed
-    obj = {}
-    i = _skip(s, i + 1, n)
-    if i < n and s[i] == "}":
-        return obj, i + 1
-    while True:
-        i = _skip(s, i, n)
-        if i >= n:
-            raise _Malformed
-        if s[i] == '"' or s[i] == "'":
-            key, i = _string(s, i, n)
-        else:
-            m = _WORD.match(s, i)
-            if m is None:
-                raise _Malformed
-            key, i = m.group(), m.end()
-        i = _skip(s, i, n)
-        if i >= n or s[i] != ":":
-            raise _Malformed
-        obj[key], i = _value(s, i + 1, n, depth)
-        i = _skip(s, i, n)
-        if i >= n:
-            raise _Malformed
-        if s[i] == ",":
-            i += 1
-        elif s[i] == "}":
-            return obj, i + 1
-        else:
-            raise _Malformed
+    return key, _skip(s, i + 1, n)
 
 
-def _array(s: str, i: int, n: int, depth: int):
-    if depth > _MAX_DEPTH:
-        raise _Malformed
-    items = []
-    i = _skip(s, i + 1, n)
-    if i < n and s[i] == "]":
-        return items, i + 1
-    while True:
-        item, i = _value(s, i, n, depth)
-        items.append(item)
+def _container(s: str, i: int, n: int):
+    """The object or array that begins at i, however deep, and the position after it."""
+    outermost = {} if s[i] == "{" else []
+    within, i, first = [outermost], i + 1, True
+    while within:
         i = _skip(s, i, n)
         if i >= n:
             raise _Malformed
-        if s[i] == ",":
-            i += 1
-        elif s[i] == "]":
-            return items, i + 1
+        holder = within[-1]
+        closing = "}" if isinstance(holder, dict) else "]"
+        if s[i] == closing and first is not None:
+            within.pop()
+            i, first = i + 1, False
+            continue
+        if first is False:  # an item has ended, and another follows
+            if s[i] != ",":
+                raise _Malformed
+            i, first = i + 1, None
+            continue
+        key = None
+        if isinstance(holder, dict):
+            key, i = _key(s, i, n)
+            holder.pop(key, None)  # a repeated key moves to its last place
+        if i < n and s[i] in "{[":
+            item = {} if s[i] == "{" else []
+            within.append(item)
+            i, first = i + 1, True
+        elif i < n and s[i] in "\"'":
+            (item, i), first = _string(s, i, n), False
+        elif m := _WORD.match(s, i):
+            item, i, first = _LITERALS.get(m.group(), m.group()), m.end(), False
         else:
             raise _Malformed
+        if key is None:
+            holder.append(item)
+        else:
+            holder[key] = item
+    return outermost, i
 
 
-def read_object(text: str):
-    """Return the payload's top-level object as a dict, or None when malformed.
+def _in_last_places(pairs: list[tuple]) -> dict:
+    """A strict object whose repeated keys stand where they came last."""
+    out: dict = {}
+    for key, value in pairs:
+        out.pop(key, None)
+        out[key] = value
+    return out
 
-    Numbers come back as their literal text.  Strict JSON goes through the
-    C decoder; only lenient syntax reaches the hand-written scanner.
-    """
+
+def _read(text: str, hook=None):
+    """The object or array that a payload holds, or None when malformed or another value."""
     try:
-        obj = json.loads(text, parse_int=str, parse_float=str, parse_constant=str, strict=False)
-        return obj if isinstance(obj, dict) else None
+        return json.loads(text, parse_int=str, parse_float=str, parse_constant=str, strict=False, object_pairs_hook=hook)
     except (ValueError, RecursionError):
         pass
     n = len(text)
     try:
         i = _skip(text, 0, n)
-        if i >= n or text[i] != "{":
+        if i >= n or text[i] not in "{[":
             return None
-        obj, i = _object(text, i, n, 1)
-        if _skip(text, i, n) != n:
-            return None
-        return obj
-    except (_Malformed, RecursionError):
+        found, i = _container(text, i, n)
+        return found if _skip(text, i, n) == n else None
+    except _Malformed:
         return None
 
 
+def read_object(text: str):
+    """Return the payload's top-level object as a dict, or None when malformed.
+
+    Numbers come back as their literal text.  Strict JSON goes through the
+    C decoder; only lenient syntax, and very deep nesting, reach the
+    hand-written scanner, which keeps its own stack.
+    """
+    found = _read(text)
+    return found if isinstance(found, dict) else None
+
+
 def to_int32(text: str) -> int | None:
     """Integral value of a numeric text within the signed 32-bit range, else None."""
     t = text.strip(_NUMBER_TRIM)
@@ -230,7 +220,25 @@ def judge(text: str | None) -> tuple[str | None, int | None, str | None]:
     """Judge one payload: ``(url, page_score, None)`` or ``(None, None, reason)``."""
     if text is None:
         return None, None, MALFORMED
-    obj = read_object(text)
+    return _judge_object(read_object(text))
+
+
+def judge_repaired(text: str | None) -> tuple[str | None, int | None, str | None]:
+    """Judge a payload after two repairs: an array around one object is removed, and the case of keys mended.
+
+    If no key is exactly ``url``, the last one equal to it but for ASCII case counts as ``url``; likewise
+    ``page_score``.  An exact key that holds null stays as it is.
+    """
+    obj = None if text is None else _read(text, _in_last_places)
+    if isinstance(obj, list) and len(obj) == 1:
+        obj = obj[0]
+    if isinstance(obj, dict):
+        found = {key.lower(): value for key, value in obj.items() if key.isascii()}
+        obj = {name: obj[name] if name in obj else found.get(name) for name in ("url", "page_score")}
+    return _judge_object(obj if isinstance(obj, dict) else None)
+
+
+def _judge_object(obj: dict | None) -> tuple[str | None, int | None, str | None]:
     if obj is None:
         return None, None, MALFORMED
     url = obj.get("url")

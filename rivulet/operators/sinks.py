@@ -21,7 +21,6 @@ from __future__ import annotations
 
 import re
 import uuid
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,6 +110,10 @@ class ParquetTable:
         """Rows written by one ``append``/``insert_missing`` call."""
         return self.spark.read.parquet(*(f"{self.path}/{found}" for found in self._complete_runs(f"v=*/run={run}")))
 
+    def replacements(self) -> list[str]:
+        """Names of all replacements published so far."""
+        return [lines[0].partition("/run=replaced-")[2] for lines in self._markers.all().values() if lines]
+
     def create_if_missing(self, schema) -> None:
         """Create an empty table. Of jobs that do so at once, each may go on with the table."""
         if not self.exists():
@@ -140,15 +143,16 @@ class ParquetTable:
         stored = self.read().select(*keys)
         return self.append(df.dropDuplicates(keys).join(stored, keys, "left_anti"))
 
-    def replace(self, df: DataFrame) -> None:
+    def replace(self, df: DataFrame, name: str | None = None) -> None:
         """Publish ``df`` in place of the rows that this object last read, or of all rows if it read none.
 
-        Rows that other jobs appended since then stay. Of two replacements at once, the second fails.
+        Rows that other jobs appended since then stay. Of two replacements at once, the second fails. A ``name`` shows
+        up in ``replacements`` from the moment that readers see the new rows.
         """
         versions = self._markers.all()
         number = max(versions, default=-1) + 1
         old = (self._read if self._read is not None else self._current_runs()) or []
-        run = f"v={number}/run=replaced-{uuid.uuid4().hex}"
+        run = f"v={number}/run=replaced-{name or uuid.uuid4().hex}"
         df.write.parquet(f"{self.path}/{run}")
         self._markers.publish(number, [run, *(versions[number - 1][1:] if number else []), *old])
         self._read = None
@@ -205,7 +209,3 @@ def read_windowed_files(spark: SparkSession, folder: str) -> DataFrame:
         df = spark.read.text(folder)
     return df.select(F.timestamp_millis(F.col("window_start_ms").cast("bigint")).alias("window_start"),
                      F.col("value").alias("line"))
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)

@@ -15,9 +15,10 @@ against the catalog of plug-ins deployed on the workers:
 name                                           effect
 =============================================  =====================================
 null, empty or only white space                rows pass unchanged
-not in the catalog, or no usable constructor   failure logged, rows pass unchanged
-in the catalog but not a row plug-in           the job fails
-a usable row plug-in                           the plug-in runs
+a usable row plug-in of the catalog            the plug-in runs
+a Python class that the user wrote             the plug-in runs, see ``load_plugin``
+in the catalog or a class, but not a plug-in   the job fails
+anything else, or no usable constructor        failure logged, rows pass unchanged
 =============================================  =====================================
 """
 
@@ -48,6 +49,8 @@ SCORE_CLAMP = "io.quillmark.reviews.udf.ScoreClamp"
 NONE, NOT_FOUND, NOT_UDF, UNUSABLE, LOADED = "none", "not_found", "not_udf", "unusable", "loaded"
 USABLE_CONSTRUCTOR = "public_no_arg"
 
+REVIEW_COLUMNS = ("url", "page_score", "sentiment", "processing_time")
+
 ExpressionPlugin = Callable[[DataFrame, "dt.datetime | None"], dict]
 
 
@@ -129,19 +132,25 @@ def apply_named_udf(df: DataFrame, name: str | None, catalog: DataFrame | None =
 
     A blank or unloadable name leaves the rows unchanged (logged; with
     ``strict`` it raises instead).  A class that is not a row plug-in raises
-    ``TypeError``.
+    ``TypeError``.  Names that the catalog does not know may be those of Python
+    classes, ``package.module.Class``.
     """
     res = resolve_name(name, catalog)
     if res.resolution == NONE:
         return df
     if res.resolution == NOT_UDF:
         raise TypeError(f"{name!r} is not a row plug-in")
-    if res.resolution in (NOT_FOUND, UNUSABLE) or res.class_name not in EXPRESSION_PLUGINS:
+    if res.class_name in EXPRESSION_PLUGINS:
+        return apply_expression_plugin(df, EXPRESSION_PLUGINS[res.class_name], clock)
+    try:
+        if res.resolution == UNUSABLE:
+            raise LookupError(f"plug-in {name!r} cannot be loaded ({UNUSABLE})")
+        return apply_row_udf(df, load_plugin(name))
+    except LookupError as missing:
         if strict:
-            raise LookupError(f"plug-in {name!r} cannot be loaded ({res.resolution})")
-        log.error("plug-in %r cannot be loaded (%s); rows pass unchanged", name, res.resolution)
+            raise
+        log.error("%s; rows pass unchanged", missing)
         return df
-    return apply_expression_plugin(df, EXPRESSION_PLUGINS[res.class_name], clock)
 
 
 def load_plugin(name: str) -> type:
@@ -172,12 +181,13 @@ def apply_row_udf(df: DataFrame, factory: Callable[[], object],
                   required: tuple[str, ...] = ("url", "page_score")) -> DataFrame:
     """Run a Python row plug-in ``factory().apply(row) -> row`` on every row.
 
-    ``factory`` is called once in each worker process, however many tasks it runs. Each input row yields exactly one
-    output row with the same columns. A plug-in that raises, returns something else, or leaves a required
-    field null fails the task, and with it the job.
+    ``factory`` is called once in each worker process, however many tasks it runs. The plug-in sees the four review
+    columns and returns the same; other columns of ``df`` are kept beside them. Each input row yields exactly one
+    output row. A plug-in that raises, returns something else, or leaves a required field null fails the task, and
+    with it the job. Rejected rows, whose required fields are null to begin with, pass it by.
     """
     schema = df.schema
-    names = set(schema.fieldNames())
+    names = set(REVIEW_COLUMNS)
     launch = uuid.uuid4().hex
 
     def checked(row: dict) -> dict:
@@ -195,7 +205,13 @@ def apply_row_udf(df: DataFrame, factory: Callable[[], object],
             held.clear()
             held[launch] = factory()
         apply = held[launch].apply
+
+        def changed(row: dict) -> dict:
+            if any(row[field] is None for field in required):
+                return row
+            return row | checked(apply({name: row[name] for name in REVIEW_COLUMNS}))
+
         for batch in batches:
-            yield pa.RecordBatch.from_pylist([checked(apply(row)) for row in batch.to_pylist()], schema=batch.schema)
+            yield pa.RecordBatch.from_pylist([changed(row) for row in batch.to_pylist()], schema=batch.schema)
 
     return df.mapInArrow(run, schema)

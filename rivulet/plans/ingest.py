@@ -11,11 +11,13 @@ fresh folder under the session's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import datetime as dt
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions import sentiment
+from rivulet.functions.judging import repaired_verdict
 from rivulet.operators import parsing, sinks, udfs
 from rivulet.sources.files import read_text_lines, select_by_glob
 from rivulet.sources.tables import CHECKED_LINES, LINES, MESSAGES, UDF_CATALOG, read_table, work_folder
@@ -200,6 +202,38 @@ def replay_spool_to_table(spark: SparkSession, root: str, name: str | None = udf
         judged.unpersist()
 
 
+def reprocess_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
+    """Repair dead letters whose only fault is the case of keys or an array around the object, and load them.
+
+    ``folder`` holds ``review_table`` and ``dead_letter`` (msg_id, publish_time, reason, raw), as the ingestion jobs write
+    them. All dead letters are judged anew into ``<folder>/reprocessed``. Then the dead-letter table is replaced by the
+    rest, and last the repaired messages are appended to the review table. If the job stops in between, the next run
+    first appends what an earlier one took out of the dead letters, so no message is lost or loaded twice.
+
+    Returns the judged dead letters: msg_id, reason, repaired, and for repaired ones url, page_score and sentiment.
+    """
+    review, dead, judged = (sinks.ParquetTable(spark, f"{folder}/{name}") for name in ("review_table", "dead_letter", "reprocessed"))
+
+    def append_repaired() -> None:
+        for name in filter(None, dead.replacements()):
+            if judged.holds(name) and not review.holds(name):
+                review.append(sinks.to_table_schema(judged.read_run(f"{name}-*").where("repaired")), name)
+
+    append_repaired()
+    name = uuid4().hex
+    letters = dead.read().withColumn("_new", repaired_verdict("raw"))
+    ok = F.col("_new.reason").isNull() & F.col("raw").isNotNull()
+    rows = letters.select("msg_id", "publish_time", F.col("reason"), "raw", ok.alias("repaired"), F.when(ok, F.col("_new.url")).alias("url"),
+                          F.when(ok, F.col("_new.page_score").cast("bigint")).alias("page_score"))
+    labels = {"sentiment": F.when(F.col("repaired"), sentiment.label("page_score")),
+              "processing_time": F.when(F.col("repaired"), sentiment.processing_time(run_clock(None)))}
+    run = judged.append(rows.withColumns(labels), name)
+    stored = judged.read_run(run)
+    dead.replace(stored.where("not repaired").select("msg_id", "publish_time", "reason", "raw"), name)
+    append_repaired()
+    return stored.select("msg_id", "reason", "repaired", "url", "page_score", "sentiment")
+
+
 def dedupe_messages(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Compact the delivered-message spool to one row per message and write it as a table."""
     from rivulet.plans.messages import dedupe_messages_frame

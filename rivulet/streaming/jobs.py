@@ -159,7 +159,8 @@ def _archive_rows(messages: DataFrame, name, catalog, clock, window: str, latene
     keyed = (valid.withWatermark("publish_time", lateness)
                   .withColumn("window", F.window("publish_time", window))
                   .dropDuplicates(["window", "msg_id"]))
-    rows = udfs.apply_named_udf(parsing.conform(keyed), name, catalog, _clock(clock))
+    # Without a given clock, Spark stamps each batch with its own time.
+    rows = udfs.apply_named_udf(parsing.conform(keyed), name, catalog, clock)
     return rows.select((F.unix_micros(F.col("window.start")) / 1000).cast("bigint").alias("window_start_ms"),
                        review_json().alias("value"))
 

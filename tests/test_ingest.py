@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rivulet.operators import sinks
-from rivulet.plans import ingest, review_table
+from rivulet.plans import ingest, launches, review_table
 
 CLOCK = dt.datetime(2024, 1, 1, 0, 0, 0, 987654, tzinfo=dt.timezone.utc)
 
@@ -118,3 +118,43 @@ def test_text_files_are_loaded_and_bad_lines_set_aside(spark):
     assert sorted(r.reason for r in quarantine) == ["malformed", "missing_field"]
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         ingest.text_files_to_table(spark, f"{landing}/none/*", target=target)
+
+
+LETTERS = [(1, "malformed", '[{"url":"a","page_score":6}]'), (2, "missing_field", '{"URL":"b","page_score":2}'),
+           (3, "bad_type", '{"url":"c","page_score":7.5}'), (4, "malformed", "")]
+
+
+@pytest.mark.parametrize("stop", [None, "replace", "append"])
+def test_dead_letters_are_repaired_once_even_after_a_stop(spark, monkeypatch, stop):
+    """Payloads made up for the test. The job stops before it replaces the dead letters, or before it loads the repaired ones."""
+    folder = tempfile.mkdtemp(prefix="letters-")
+    schema = "msg_id BIGINT, publish_time TIMESTAMP, reason STRING, raw STRING"
+    dead = sinks.ParquetTable(spark, f"{folder}/dead_letter")
+    dead.append(spark.createDataFrame([(i, None, reason, raw) for i, reason, raw in LETTERS], schema))
+    if stop:
+        whole = getattr(sinks.ParquetTable, stop)
+
+        def stopping(self, *args):
+            if self.path.endswith("dead_letter" if stop == "replace" else "review_table"):
+                raise KeyboardInterrupt
+            return whole(self, *args)
+
+        monkeypatch.setattr(sinks.ParquetTable, stop, stopping)
+        with pytest.raises(KeyboardInterrupt):
+            ingest.reprocess_dead_letters(spark, folder)
+        monkeypatch.undo()
+    else:
+        rows = {r.msg_id: tuple(r)[1:] for r in ingest.reprocess_dead_letters(spark, folder).collect()}
+        assert rows == {1: ("malformed", True, "a", 6, "positive"), 2: ("missing_field", True, "b", 2, "negative"),
+                        3: ("bad_type", False, None, None, None), 4: ("malformed", False, None, None, None)}
+    dead.append(spark.createDataFrame([(5, None, "malformed", "[{'url':'e','page_score':1}]")], schema))
+    ingest.reprocess_dead_letters(spark, folder)
+    assert not [r for r in ingest.reprocess_dead_letters(spark, folder).collect() if r.repaired]
+    assert sorted(r.url for r in sinks.ParquetTable(spark, f"{folder}/review_table").read().collect()) == ["a", "b", "e"]
+    assert sorted(r.msg_id for r in dead.read().collect()) == [3, 4]
+
+
+@pytest.mark.parametrize("options", [("gcs", "x", "GCS", "y"), ("GCS", "x", "BQ", "y"), ("GCS", " ", "GCS", "y"), ("PUBSUB", "x", "GCS", None)])
+def test_wrong_launch_options_fail_before_anything_is_read(options):
+    with pytest.raises(ValueError):
+        launches.start_job(None, *options)

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rivulet.functions.payload import judge
+from rivulet.functions.payload import judge, judge_repaired
 from rivulet.operators import parsing
 
 CASES = [
@@ -103,3 +103,32 @@ def test_line_cleaning(spark):
     got = {r.line_no: r.reason for r in parsing.judge_lines(df).collect()}
     # Only one CR is removed; the second is JSON white space after the object.
     assert got == {1: None, 2: "malformed", 3: None, 4: "malformed"}
+
+
+@pytest.mark.parametrize("depth", [401, 10_000])
+def test_deep_nesting_is_accepted(depth):
+    for opening, closing in (("[", "]"), ("{a:", "}"), ('{"a":', "}")):
+        inner = opening * depth + "1" + closing * depth
+        assert judge(f"{{'url':'u','page_score':1,x:{inner}}}") == ("u", 1, None)
+        assert judge(f"{{'url':'u','page_score':1,x:{inner}") == (None, None, "malformed")
+
+
+@pytest.mark.parametrize("text", ["{a:1,}", "{,}", "[1,]", "{a}", "{a:}", "{a:1 b:2}", "{a:[1}}", "{a:{]}", "{a:1]", "{a:[1,,2]}", "{"])
+def test_broken_containers(text):
+    assert judge(text) == (None, None, "malformed")
+
+
+@pytest.mark.parametrize(("text", "expected"), [
+    ('[{"url":"u","page_score":1}]', ("u", 1, None)),
+    (" [ {'URL':'u',Page_Score:'6'} ] // end", ("u", 6, None)),
+    ('{"URL":"a","Url":"b","URL":"c","page_score":1}', ("c", 1, None)),
+    ("{URL:a,Url:b,URL:c,page_score:1}", ("c", 1, None)),
+    ('{"url":null,"URL":"a","page_score":1}', (None, None, "missing_field")),
+    ('{"url":"a","URL":"b","PAGE_SCORE":7.5}', (None, None, "bad_type")),
+    ('[[{"url":"u","page_score":1}]]', (None, None, "malformed")),
+    ('[{"url":"u","page_score":1},1]', (None, None, "malformed")),
+    ('[{"url":"u","page_score":1}] x', (None, None, "malformed")),
+    ('{"url":"u","page_sc', (None, None, "malformed")), ("", (None, None, "malformed")), ("7", (None, None, "malformed")),
+])
+def test_repairs(text, expected):
+    assert judge_repaired(text) == expected
