@@ -9,6 +9,7 @@ of a text holds a lower one, the rest cannot matter and the text is done.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +19,8 @@ from pyspark.sql import functions as F
 from .components import linked_groups
 from .text import LOWER, Spans, join_texts, map_texts, mix, owners, slices, windows, word_spans
 
-BANDS, ROWS = 30, 6
-MORE_HUBS, MOST_HUBS = 16, 256
+BANDS, ROWS = 24, 5
+HUBS = 1, 1, 16, 256
 
 _U = np.uint64
 _FRACTION_BITS = _U(40)
@@ -123,8 +124,10 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, ba
     documents with an equal band meet in a bucket. In every round some hubs of each bucket (one at first, then
     more) are compared with its members that are not yet in their group, then leave it; rounds end when each
     bucket lies in one group. So a large group costs a multiple of its size, and no bucket is cut short.
+    From the second round on, hubs are the members with the fewest shingles of their own: among the many edited
+    copies of a text, that is the text itself, which links them all although they differ more from each other.
     Pairs whose sizes, or shingles that no other candidate has, rule out a link are not compared. A
-    linked pair shares no band with a chance of 1 in 9,000 at exactly 80 per cent, far less above.
+    linked pair shares no band with a chance of 1 in 13,000 at exactly 80 per cent, far less above.
 
     Returns doc_id, n_shingles, component_id (the smallest doc_id of the group) and kept.
     """
@@ -142,16 +145,16 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, ba
                      "doc_id long, shingles array<long>").dropDuplicates(["doc_id"]).checkpoint()
 
     members = members.withColumns({"label": F.col("doc_id"), "own": F.lit(0).cast("long")})
-    groups, hubs_each = docs.sparkSession.createDataFrame([], "item long, group long"), 1
-    while True:
+    groups = docs.sparkSession.createDataFrame([], "item long, group long")
+    for number in count():
         divided = members.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
         members = members.join(divided.select("bucket"), "bucket").checkpoint()
         if members.isEmpty():
             break
-        if hubs_each == MORE_HUBS:
+        if number == 1:
             members = members.drop("own").join(_own_shingles(members, sets), "doc_id").checkpoint()
-        hubs = (members.groupBy("bucket", F.pmod(F.xxhash64("doc_id"), F.lit(hubs_each)).alias("part"))
-                .agg(F.min(F.struct("doc_id", "label", "n", "own")).alias("hub")).select("bucket", "hub"))
+        part = F.pmod(F.xxhash64("doc_id"), F.lit(HUBS[min(number, len(HUBS) - 1)])).alias("part")
+        hubs = members.groupBy("bucket", part).agg(F.min(F.struct("own", "doc_id", "label", "n")).alias("hub")).select("bucket", "hub")
         possible = (f"100 * (n - own) >= {percent} * (hub.n + own) and 100 * (hub.n - hub.own) >= {percent} * (n + hub.own)")
         pairs = (members.join(hubs, "bucket").where(f"label != hub.label and {possible}")
                  .select(F.greatest("doc_id", "hub.doc_id").alias("a"), F.least("doc_id", "hub.doc_id").alias("b")).distinct())
@@ -161,7 +164,6 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, ba
             groups = linked_groups(links.union(groups)).checkpoint()
             members = (members.drop("label").join(groups.toDF("doc_id", "label"), "doc_id", "left")
                        .select("doc_id", "bucket", "n", "own", F.coalesce("label", "doc_id").alias("label")))
-        hubs_each = min(hubs_each * MORE_HUBS, MOST_HUBS)
 
     grouped = signed.drop("bands").join(classes, same_set, "left").join(groups.withColumnRenamed("item", "class_id"), "class_id", "left")
     group = F.coalesce("group", "class_id", "doc_id")
