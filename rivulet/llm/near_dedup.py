@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import linked_groups
-from .text import LOWER, Spans, join_texts, map_texts, mix, owners, slices, windows, word_spans
+from .text import LOWER, Spans, join_texts, only_texts, map_texts, mix, owners, slices, windows, word_spans
 
 BANDS, ROWS = 24, 5
 HUBS = 1, 1, 16, 256
@@ -94,7 +94,8 @@ def _sets(width: int):
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets overlap in at least `percent` of their union."""
+    """The pairs (a, b), which are stored, whose full shingle sets overlap in at least `percent` of their union."""
+    sets = only_texts(sets, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
     side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"{name}_set"))
     both = F.size(F.array_intersect("a_set", "b_set"))
     return (pairs.join(side("a"), "a").join(side("b"), "b")
@@ -106,7 +107,7 @@ def _own_shingles(members: DataFrame, sets: DataFrame) -> DataFrame:
 
     They lie outside every overlap, so they bound it from above without comparing the sets.
     """
-    once = (sets.join(members.select("doc_id").distinct(), "doc_id").select("doc_id", F.explode("shingles").alias("shingle"))
+    once = (join_texts(sets, members.select("doc_id").distinct()).select("doc_id", F.explode("shingles").alias("shingle"))
             .groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id")).where("n = 1")
             .groupBy("doc_id").agg(F.count("*").alias("own")))
     return members.select("doc_id").distinct().join(once, "doc_id", "left").select("doc_id", F.coalesce("own", F.lit(0)).alias("own"))
@@ -157,7 +158,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, ba
         hubs = members.groupBy("bucket", part).agg(F.min(F.struct("own", "doc_id", "label", "n")).alias("hub")).select("bucket", "hub")
         possible = (f"100 * (n - own) >= {percent} * (hub.n + own) and 100 * (hub.n - hub.own) >= {percent} * (n + hub.own)")
         pairs = (members.join(hubs, "bucket").where(f"label != hub.label and {possible}")
-                 .select(F.greatest("doc_id", "hub.doc_id").alias("a"), F.least("doc_id", "hub.doc_id").alias("b")).distinct())
+                 .select(F.greatest("doc_id", "hub.doc_id").alias("a"), F.least("doc_id", "hub.doc_id").alias("b")).distinct().checkpoint())
         links = _verified(pairs, sets, percent).checkpoint()
         members = members.join(hubs.select("bucket", "hub.doc_id"), ["bucket", "doc_id"], "left_anti")
         if not links.isEmpty():

@@ -35,14 +35,19 @@ def map_texts(docs: DataFrame, function: Callable, schema: str | StructType) ->
     return docs.mapInArrow(function, schema)
 
 
-def join_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Join docs to wanted by doc_id. While its ids are few enough to broadcast, texts of others are not shuffled.
+def only_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Docs without those that wanted (doc_id) lacks, or all if its ids are too many to broadcast.
 
-    wanted is counted first, so it should be stored.
+    wanted is counted first, so it should be stored, or quickly made from what is.
     """
     if wanted.count() <= BROADCAST_IDS:
         docs = docs.join(F.broadcast(wanted.select("doc_id")), "doc_id", "left_semi")
-    return docs.join(wanted, "doc_id")
+    return docs
+
+
+def join_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Join docs to wanted by doc_id. While its ids are few enough to broadcast, texts of others are not shuffled."""
+    return only_texts(docs, wanted).join(wanted, "doc_id")
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Iterator[tuple]:
