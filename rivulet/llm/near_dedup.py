@@ -20,7 +20,8 @@ from .components import linked_groups
 from .text import LOWER, Spans, join_texts, only_texts, map_texts, mix, owners, slices, windows, word_spans
 
 BANDS, ROWS = 24, 5
-HUBS = 1, 1, 16, 256
+HUBS = 1, 4, 256, 4096
+PARITY_WORDS = 16
 
 _U = np.uint64
 _FRACTION_BITS = _U(40)
@@ -82,37 +83,40 @@ def _sign(width: int, bands: int, rows: int):
     return sign
 
 
+def parities(sets: list[np.ndarray]) -> np.ndarray:
+    """Per set, one bit for each of 1,024 cells: whether it holds an odd number of the set's items.
+
+    Items that two sets share cancel out, so the bits in which they differ are at most as many as the items only one has.
+    """
+    items = np.concatenate([*sets, np.zeros(0, np.uint64)])
+    cell = mix(items + _U(3)) % _U(64 * PARITY_WORDS)
+    bits = np.zeros((len(sets), PARITY_WORDS), np.uint64)
+    np.bitwise_xor.at(bits, (owners(np.cumsum([0, *map(len, sets)])), (cell >> _U(6)).astype(np.int64)), _U(1) << (cell & _U(63)))
+    return bits
+
+
 def _sets(width: int):
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, body, offsets in slices(batches):
             found = shingle_sets(body, offsets, width)
             flat = np.concatenate([*found, np.zeros(0, np.uint64)]).view(np.int64)
+            bits = [pa.array(np.ascontiguousarray(word).view(np.int64)) for word in parities(found).T]
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.ListArray.from_arrays(np.cumsum([0, *map(len, found)], dtype=np.int32), flat)],
-                ["doc_id", "shingles"])
+                [part.column("doc_id"), pa.ListArray.from_arrays(np.cumsum([0, *map(len, found)], dtype=np.int32), flat),
+                 pa.StructArray.from_arrays(bits, [f"p{i}" for i in range(PARITY_WORDS)])],
+                ["doc_id", "shingles", "parity"])
     return sets
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b), which are stored, whose full shingle sets overlap in at least `percent` of their union."""
-    sets = only_texts(sets, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    sets = only_texts(sets.select("doc_id", "shingles"), pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
     side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"{name}_set"))
     both = F.size(F.array_intersect("a_set", "b_set"))
     return (pairs.join(side("a"), "a").join(side("b"), "b")
             .where(both * 100 >= (F.size("a_set") + F.size("b_set") - both) * percent).select("a", "b"))
 
 
-def _own_shingles(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """For each member, how many of its shingles no other member has (own).
-
-    They lie outside every overlap, so they bound it from above without comparing the sets.
-    """
-    once = (join_texts(sets, members.select("doc_id").distinct()).select("doc_id", F.explode("shingles").alias("shingle"))
-            .groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id")).where("n = 1")
-            .groupBy("doc_id").agg(F.count("*").alias("own")))
-    return members.select("doc_id").distinct().join(once, "doc_id", "left").select("doc_id", F.coalesce("own", F.lit(0)).alias("own"))
-
-
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """Group the rows of docs (doc_id, text) that are linked by near-equal word shingles.
 
@@ -125,10 +129,10 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, ba
     documents with an equal band meet in a bucket. In every round some hubs of each bucket (one at first, then
     more) are compared with its members that are not yet in their group, then leave it; rounds end when each
     bucket lies in one group. So a large group costs a multiple of its size, and no bucket is cut short.
-    From the second round on, hubs are the members with the fewest shingles of their own: among the many edited
-    copies of a text, that is the text itself, which links them all although they differ more from each other.
-    Pairs whose sizes, or shingles that no other candidate has, rule out a link are not compared. A
-    linked pair shares no band with a chance of 1 in 13,000 at exactly 80 per cent, far less above.
+    Pairs whose sizes rule out a link are not compared, nor, from the second round on, those whose parity bits
+    differ in more places than linked sets can. That spares the many edited copies of one text, which meet in every
+    band but differ too much from each other. A linked pair shares no band with a chance of 1 in 13,000 at exactly 80
+    per cent, far less above.
 
     Returns doc_id, n_shingles, component_id (the smallest doc_id of the group) and kept.
     """
@@ -143,9 +147,11 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, ba
 
     candidates = members.select("doc_id").distinct().checkpoint()
     sets = map_texts(join_texts(docs.select(F.col("doc_id").cast("long"), "text"), candidates), _sets(width),
-                     "doc_id long, shingles array<long>").dropDuplicates(["doc_id"]).checkpoint()
+                     f"doc_id long, shingles array<long>, parity struct<{', '.join(f'p{i}: long' for i in range(PARITY_WORDS))}>").dropDuplicates(["doc_id"]).checkpoint()
 
-    members = members.withColumns({"label": F.col("doc_id"), "own": F.lit(0).cast("long")})
+    possible = f"100 * least(n, hub.n) >= {percent} * greatest(n, hub.n)"
+    differing = " + ".join(f"bit_count(parity.p{i} ^ hub.parity.p{i})" for i in range(PARITY_WORDS))
+    members = members.withColumn("label", F.col("doc_id"))
     groups = docs.sparkSession.createDataFrame([], "item long, group long")
     for number in count():
         divided = members.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
@@ -153,10 +159,10 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, ba
         if members.isEmpty():
             break
         if number == 1:
-            members = members.drop("own").join(_own_shingles(members, sets), "doc_id").checkpoint()
+            members = members.join(sets.select("doc_id", "parity"), "doc_id").checkpoint()
+            possible += f" and {100 + percent} * ({differing}) <= {100 - percent} * (n + hub.n)"
         part = F.pmod(F.xxhash64("doc_id"), F.lit(HUBS[min(number, len(HUBS) - 1)])).alias("part")
-        hubs = members.groupBy("bucket", part).agg(F.min(F.struct("own", "doc_id", "label", "n")).alias("hub")).select("bucket", "hub")
-        possible = (f"100 * (n - own) >= {percent} * (hub.n + own) and 100 * (hub.n - hub.own) >= {percent} * (n + hub.own)")
+        hubs = members.groupBy("bucket", part).agg(F.min(F.struct("doc_id", *(c for c in members.columns if c not in ("doc_id", "bucket")))).alias("hub")).select("bucket", "hub")
         pairs = (members.join(hubs, "bucket").where(f"label != hub.label and {possible}")
                  .select(F.greatest("doc_id", "hub.doc_id").alias("a"), F.least("doc_id", "hub.doc_id").alias("b")).distinct().checkpoint())
         links = _verified(pairs, sets, percent).checkpoint()
@@ -164,7 +170,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, ba
         if not links.isEmpty():
             groups = linked_groups(links.union(groups)).checkpoint()
             members = (members.drop("label").join(groups.toDF("doc_id", "label"), "doc_id", "left")
-                       .select("doc_id", "bucket", "n", "own", F.coalesce("label", "doc_id").alias("label")))
+                       .withColumn("label", F.coalesce("label", "doc_id")))
 
     grouped = signed.drop("bands").join(classes, same_set, "left").join(groups.withColumnRenamed("item", "class_id"), "class_id", "left")
     group = F.coalesce("group", "class_id", "doc_id")

@@ -1,10 +1,11 @@
+import random
 import re
 
 import numpy as np
 import pytest
 
 from rivulet.llm.components import linked_groups
-from rivulet.llm.near_dedup import drop_near_copies, near_duplicate_groups, signatures
+from rivulet.llm.near_dedup import drop_near_copies, near_duplicate_groups, parities, signatures
 
 
 def shingles(text, width):
@@ -62,3 +63,28 @@ def test_stage_keeps_columns_unique_rows_and_empty_tables(table, odd_texts):
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [i for i, g in enumerate(expected) if i == g]
     assert drop_near_copies(docs.limit(0)).count() == 0
+
+
+def test_parity_bits_never_differ_more_than_the_sets():
+    rng = np.random.default_rng(8)
+    sets = [np.unique(rng.integers(0, size, size, np.uint64)) for size in (1, 5, 60, 400, 3000) for _ in range(6)] + [np.zeros(0, np.uint64)]
+    bits = parities(sets)
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets):
+            differing = sum(int(x).bit_count() for x in bits[i] ^ bits[j])
+            assert differing <= len(np.setxor1d(a, b)) and (i != j or not differing)
+
+
+def test_edited_copies_are_linked_through_the_text_they_come_from(table):
+    """Copies with four words changed differ too much from each other; only their source links them."""
+    rng = random.Random(3)
+    base = [f"w{i}" for i in range(210)]
+    texts = []
+    for copy in range(60):
+        words = list(base)
+        for place in rng.sample(range(5, 200, 5), 4):
+            words[place] = f"x{copy}-{place}"
+        texts.append(" ".join(words))
+    far = " ".join(f"x{i}" if i % 12 == 0 else w for i, w in enumerate(base))
+    groups = {r.doc_id: r.component_id for r in near_duplicate_groups(table([*texts, " ".join(base), far]), width=4).collect()}
+    assert {groups[i] for i in range(61)} == {0} and groups[61] == 61
