@@ -26,14 +26,26 @@ PHRASES = {"mit": "under the mit license", "apache-2": "apache license version 2
 NOTICES = {
     "mit": ["released under the mit license", "licensed under the mit license"],
     "apache-2": ["licensed under the apache license, version 2.0"],
-    "cc-by-nc": ["licensed under cc by-nc 4.0"],
+    "cc-by": ["licensed under cc by 4.0", "creative commons attribution 4.0"],
+    "cc-by-sa": ["licensed under cc by-sa 4.0", "creative commons attribution-sharealike 4.0"],
+    "cc-by-nc": ["licensed under cc by-nc 4.0", "creative commons attribution-noncommercial 4.0"],
+    "cc0-1": ["creative commons zero v1.0 universal"],
     "gpl-3": ["gnu general public license, version 3"],
     "gpl-2": ["gnu general public license, version 2"],
+    "agpl-3": ["gnu affero general public license, version 3"],
     "lgpl-3": ["gnu lesser general public license"],
     "mpl-2": ["mozilla public license, version 2.0", "mozilla public license, v. 2.0"],
+    "epl-2": ["eclipse public license, version 2.0", "eclipse public license - v 2.0"],
     "bsd-3": ["licensed under the bsd 3-clause license"],
+    "bsd-2": ["licensed under the bsd 2-clause license"],
+    "isc": ["licensed under the isc license"],
+    "zlib": ["released under the zlib license", "licensed under the zlib license"],
+    "boost-1": ["boost software license, version 1.0", "boost software license - version 1.0"],
+    "unlicense": ["this is free and unencumbered software released into the public domain"],
 }
 ERRORS = 3
+# What tells one license from another in few characters.
+_EXACT = re.compile(r"\d|\b(?:mit|isc|bsd|gpl|zlib|nc|nd|sa)\b")
 
 _IN_WORD = np.zeros(256, bool)
 _IN_WORD[[*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
@@ -44,7 +56,7 @@ _WORD, _GAP = rb"0-9a-z\x80-\xff", rb"[\x00-\x2f\x3a-\x60\x7b-\x7f]+"
 class Scanner:
     """Finds notices with up to `errors` edits in lower-case text.
 
-    Digits may not differ, so that one version of a license is not taken for another.
+    Digits and short names may not differ, so that one license or version is not taken for another.
     """
 
     notices: dict[str, list[str]] = field(default_factory=lambda: NOTICES)
@@ -70,23 +82,18 @@ class Scanner:
 
     def __call__(self, text: str) -> list[tuple[str, int, int, int]]:
         """(label, start, end, errors) of every notice found, without repeats."""
-        near: dict[int, list[list[int]]] = {}
+        places_near: set[tuple[int, int]] = set()
         for last, places in self.automaton.iter(text):
             for number, end in places:
-                start = last + 1 - end - self.errors - 1
-                stop = start + len(self.known[number][1]) + 2 * self.errors + 2
-                runs = near.setdefault(number, [])
-                if runs and start <= runs[-1][1]:
-                    runs[-1][:] = min(start, runs[-1][0]), max(stop, runs[-1][1])
-                else:
-                    runs.append([start, stop])
+                places_near.add((number, last + 1 - end - self.errors - 1))
         found = set()
-        for number, runs in near.items():
+        for number, start in places_near:  # each by itself, since the best of several matches would hide the others
             label, notice = self.known[number]
-            for start, stop in runs:
-                for match in self.patterns[number].finditer(text, max(0, start), min(len(text), stop)):
-                    if re.findall(r"\d", match[0]) == re.findall(r"\d", notice):
-                        found.add((label, match.start(), match.end(), sum(match.fuzzy_counts)))
+            stop = start + len(notice) + 2 * self.errors + 2
+            for match in self.patterns[number].finditer(text, max(0, start), min(len(text), stop)):
+                whole = match.end() < stop or stop >= len(text)
+                if whole and _EXACT.findall(match[0]) == _EXACT.findall(notice):
+                    found.add((label, match.start(), match.end(), sum(match.fuzzy_counts)))
         return sorted(found)
 
 
