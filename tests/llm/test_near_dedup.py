@@ -4,6 +4,7 @@ import re
 import numpy as np
 import pytest
 
+from rivulet.llm import components
 from rivulet.llm.components import linked_groups
 from rivulet.llm.near_dedup import drop_near_copies, near_duplicate_groups, parities, signatures
 
@@ -49,7 +50,9 @@ def test_signatures_estimate_overlap_and_survive_short_sets():
     assert (few < np.iinfo(np.uint64).max).all() and (none == np.iinfo(np.uint64).max).all()
 
 
-def test_linked_groups_of_paths_cycles_and_self_links(spark):
+@pytest.mark.parametrize("links_per_task", [9, 1000])
+def test_linked_groups_of_paths_cycles_and_self_links(spark, monkeypatch, links_per_task):
+    monkeypatch.setattr(components, "LINKS_PER_TASK", links_per_task)
     path = [(i, i + 1) for i in range(10, 40)]
     links = spark.createDataFrame([*path, (3, 5), (5, 7), (7, 3), (3, 5), (99, 99)], "a long, b long")
     found = {r["item"]: r["group"] for r in linked_groups(links).collect()}
