@@ -131,6 +131,10 @@ def mix_sources(docs: DataFrame, shards: int = 8, seed: int = 1) -> DataFrame:
 
     Returns doc_id, size, source_size, target, copies and shards (one for each copy).
     """
+    return _mix(docs, shards, seed).drop("source")
+
+
+def _mix(docs: DataFrame, shards: int, seed: int) -> DataFrame:
     sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size")).checkpoint()
     sources = _targets(sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs")))
     blocks = F.least(F.ceil(F.col("n_docs") / DOCS_PER_BLOCK), F.lit(MAX_BLOCKS)).cast("long")
@@ -156,11 +160,18 @@ def mix_sources(docs: DataFrame, shards: int = 8, seed: int = 1) -> DataFrame:
             .withColumn("copies", F.least(copies, F.lit(MAX_REPEATS)).cast("int"))
             .withColumn("shards", F.when(F.col("copies") > 0, F.transform(F.sequence(F.lit(0), F.col("copies") - 1), shard))
                         .otherwise(F.array().cast("array<int>")))
-            .select("doc_id", "size", "source_size", "target", "copies", "shards"))
+            .select("doc_id", "source", "size", "source_size", "target", "copies", "shards"))
 
 
-def mixed_documents(docs: DataFrame, seed: int = 1) -> DataFrame:
-    """The rows of docs that the mix takes, each as often as it takes them, with all their columns."""
-    taken = mix_sources(docs, seed=seed).where("copies > 0").select(F.col("doc_id").alias("_taken_id"), F.col("copies").alias("_copies")).distinct()
-    return (docs.join(taken, docs["doc_id"].eqNullSafe(taken["_taken_id"]))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*(docs[c] for c in docs.columns)))
+def mixed_documents(docs: DataFrame, shards: int = 8, seed: int = 1) -> DataFrame:
+    """The rows of docs that the mix takes, each as often as it takes them, with all their columns.
+
+    Rows come shard after shard, in random order within each, so that training reads the sources well mixed and the
+    copies of a document apart. A shard may span many partitions. Reruns give the same order, but for repeated rows.
+    """
+    taken = (_mix(docs, shards, seed).where("copies > 0")
+             .select(F.col("doc_id").alias("_taken_id"), F.col("source").alias("_taken_source"), F.col("shards").alias("_shards")).distinct())
+    same = docs["doc_id"].eqNullSafe(taken["_taken_id"]) & docs["source"].eqNullSafe(taken["_taken_source"])
+    return (docs.join(taken, same).select(*(docs[c] for c in docs.columns), F.posexplode("_shards").alias("_copy", "_shard"))
+            .withColumn("_place", F.xxhash64(F.lit(seed + 2), "doc_id", "source", "_copy"))
+            .orderBy("_shard", "_place").drop("_copy", "_shard", "_place"))

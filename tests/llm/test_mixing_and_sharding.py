@@ -92,3 +92,24 @@ def test_overflow_goes_on_clockwise():
     cell = min(owned)
     runs = place({cell: 10}, 2)
     assert [(r[3], r[2] - r[1]) for r in runs] == [(owned[cell], 5), (1 - owned[cell], 5)]
+
+
+def test_mixed_rows_follow_their_shards_in_random_order(sources):
+    shards = {r.doc_id: r.shards for r in mix_sources(sources).collect()}
+    order = [r.doc_id for r in mixed_documents(sources).select("doc_id").collect()]
+    assert Counter(order) == Counter(i for i, taken in shards.items() for _ in taken)
+    at = 0
+    for shard in range(8):
+        expected = sorted(i for i, taken in shards.items() for s in taken if s == shard)
+        found = order[at:at + len(expected)]
+        assert sorted(found) == expected and (len(found) < 9 or found != expected)
+        at += len(expected)
+
+
+def test_an_id_in_two_sources_is_taken_as_each_source_asks(table):
+    docs = table([(i, "w " * (5 if s == "a" else 50), s) for i in range(300) for s in ("a", "b")])
+    taken = Counter((r.doc_id, r.source) for r in mixed_documents(docs).collect())
+    targets = water_level({"a": 1500, "b": 15000})
+    for source, words in (("a", 5), ("b", 50)):
+        assert abs(sum(n * words for (_, s), n in taken.items() if s == source) - targets[source]) <= words
+    assert max(taken.values()) <= 3
