@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 DOCS_PER_BLOCK = 32
 MAX_BLOCKS = 4096
 MAX_REPEATS = 3
+ORDERS = 256
 BROADCAST_SOURCES = 10_000
 
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -37,6 +38,17 @@ aggregate(quotas,
 """ % _DRAW
 
 
+# In each of many random orders, take a document if that brings the total nearer to `rest`; keep the nearest total.
+_NEAREST = """
+array_min(transform(sequence(1, {orders}), k -> aggregate(
+    array_sort(transform(items, d -> named_struct('place', xxhash64({seed}, k, d.doc_id), 'doc_id', d.doc_id, 'size', d.size))),
+    named_struct('total', 0L, 'ids', slice(transform(items, d -> d.doc_id), 1, 0)),
+    (a, d) -> if(abs(a.total + d.size - rest) < abs(a.total - rest),
+                 named_struct('total', a.total + d.size, 'ids', concat(a.ids, array(d.doc_id))), a),
+    a -> named_struct('off', abs(a.total - rest), 'ids', a.ids)))).ids
+"""
+
+
 def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(_WORD)), F.lit(0)).cast("long")
 
@@ -119,6 +131,13 @@ def _swaps(placed: DataFrame, sources: DataFrame) -> DataFrame:
     return sources.join(plan, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
 
 
+def _nearest(placed: DataFrame, seed: int) -> DataFrame:
+    """For sources of one block, the documents (doc_id, source) whose sizes together come nearest to `rest`."""
+    items = (placed.where("blocks = 1").groupBy("source", "doc_id").agg(F.sum("size").alias("size"), F.first("rest").alias("rest"))
+             .groupBy("source").agg(F.first("rest").alias("rest"), F.collect_list(F.struct("doc_id", "size")).alias("items")))
+    return items.select(F.explode(F.expr(_NEAREST.format(orders=ORDERS, seed=seed))).alias("doc_id"), "source")
+
+
 def mix_sources(docs: DataFrame, shards: int = 8, seed: int = 1) -> DataFrame:
     """How often, and into which shards, the mix takes every row of docs (doc_id, text, source).
 
@@ -126,7 +145,7 @@ def mix_sources(docs: DataFrame, shards: int = 8, seed: int = 1) -> DataFrame:
     order, null last, weigh 1, 2, 3, repeating, and share as many words as there are in all. No source may give
     more than three times its size; what it cannot give is shared again by weight. Whole documents are taken, so
     a source misses its target by about half of one document, and not of a very long one while shorter ones can
-    make up for it. Choices depend on doc_id and seed alone, so reruns agree; rows that repeat an id in a source are
+    make up for it. In a source of at most DOCS_PER_BLOCK documents, those are sought that come nearest together. Choices depend on doc_id and seed alone, so reruns agree; rows that repeat an id in a source are
     chosen alike. Other columns are ignored; no rows give no rows.
 
     Returns doc_id, size, source_size, target, copies and shards (one for each copy).
@@ -144,16 +163,16 @@ def _mix(docs: DataFrame, shards: int, seed: int) -> DataFrame:
 
     placed = _in_blocks(sized, sources.select("source", "source_size", "n_docs", "blocks", "rest"), seed)
     sources = _swaps(placed, sources).withColumn("units", F.col("passes") * F.col("blocks") + F.col("reached"))
-    sources = _deal(sources, shards, seed).drop("weight", "rest", "reached").checkpoint()
+    sources = _deal(sources, shards, seed).drop("weight", "reached").checkpoint()
 
     placed = _in_blocks(sized, sources, seed)
-    swappable = placed.where((F.col("block") < F.col("whole")) == F.col("trim")).withColumn("cell", F.struct("tier", "block"))
+    swappable = placed.where("blocks > 1").where((F.col("block") < F.col("whole")) == F.col("trim")).withColumn("cell", F.struct("tier", "block"))
     in_cell = Window.partitionBy("source").orderBy(F.xxhash64(F.lit(seed + 1), "doc_id"), "doc_id").rowsBetween(Window.unboundedPreceding, 0)
     last = (swappable.where("cell = last_cell").withColumn("until", F.col("before") + F.sum("size").over(in_cell))
             .where("until - size / 2 <= open"))
-    swapped = (swappable.where("cell < last_cell").select("doc_id", "source").union(last.select("doc_id", "source")).distinct()
+    swapped = (swappable.where("cell < last_cell").select("doc_id", "source").union(last.select("doc_id", "source")).union(_nearest(placed, seed)).distinct()
                .toDF("_swapped_id", "_swapped_source").withColumn("_swapped", F.lit(True)))
-    once_more = (F.col("block") < F.col("whole")) != F.coalesce("_swapped", F.lit(False))
+    once_more = ((F.col("blocks") > 1) & (F.col("block") < F.col("whole"))) != F.coalesce("_swapped", F.lit(False))
     copies = F.col("passes") + once_more.cast("int")
     shard = lambda copy: F.size(F.filter("bounds", lambda bound: bound <= copy * F.col("blocks") + F.col("block")))
     return (placed.join(swapped, F.col("doc_id").eqNullSafe(F.col("_swapped_id")) & F.col("source").eqNullSafe(F.col("_swapped_source")), "left")

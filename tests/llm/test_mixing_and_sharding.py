@@ -113,3 +113,11 @@ def test_an_id_in_two_sources_is_taken_as_each_source_asks(table):
     for source, words in (("a", 5), ("b", 50)):
         assert abs(sum(n * words for (_, s), n in taken.items() if s == source) - targets[source]) <= words
     assert max(taken.values()) <= 3
+
+
+def test_small_sources_come_near_their_targets_too(table):
+    rng = random.Random(6)
+    docs = table([(i, "w " * rng.choice([40, 130, 310, 700, 1900]) + "w " * rng.randrange(30), f"s{i % 12:02}") for i in range(144)])
+    rows = (mix_sources(docs).join(docs.select("doc_id", "source"), "doc_id")
+            .groupBy("source").agg(F.sum(F.col("size") * F.col("copies")).alias("taken"), F.first("target").alias("target")).collect())
+    assert {r.source: round(r.taken / r.target - 1, 3) for r in rows if abs(r.taken - r.target) > 0.02 * r.target} == {}
