@@ -1,12 +1,15 @@
 """SentencePiece encoding and decoding with a batched Viterbi search in numpy.
 
-Texts are cut where no piece can cross: before spaces and around line ends. Distinct segments of equal
+Texts are cut where no piece can cross: before spaces, around line ends, and between characters that no piece
+holds side by side, which keeps segments short in scripts without spaces too. Distinct segments of equal
 length advance together, one character at a time. At each position the hashes of all substrings that
 end there are looked up among the sorted piece keys, and the best piece's length is kept as the way back.
 
 The models read here are of the BPE kind, for which the highest sum of scores is not what the SentencePiece
 library returns. So an edge is open only if merging by score would leave its two pieces apart: among those,
-exactly one path is open, and it is the library's.
+exactly one path is open, and it is the library's. Since that depends on neighbours alone, long words are
+searched in overlapping blocks, which are joined at a piece that both blocks have. Where blocks have none in
+common, as in long runs of one letter, the word is merged as a whole.
 """
 
 from __future__ import annotations
@@ -25,6 +28,7 @@ from .text import map_texts, slices
 _U = np.uint64
 _BASE = _U(0x9E3779B97F4A7C15)
 _FILTER_BITS = 20
+BLOCK = 32  # characters of a longer word that are searched at once
 SPACE = "▁"
 
 
@@ -78,6 +82,12 @@ class PieceModel:
         for value, i in enumerate(self.bytes):
             self.decoded[i] = bytes([value]) if i != model.unk_id() else b""
 
+        self.lengths = np.ones(size + 1, np.int64)  # in characters; the last is for those without a piece
+        self.lengths[list(plain.values())] = [len(p) for p in plain]
+        neighbours = {p[i:i + 2].replace(SPACE, " ") for p in plain for i in range(len(p) - 1)}
+        self.maybe_neighbours = np.zeros(1 << _FILTER_BITS, bool)
+        self.maybe_neighbours[self._neighbour_place(np.array([[ord(c) for c in p] for p in neighbours], np.uint32).T)] = True
+
         # Pieces of one word; runs of spaces tie in score and are merged one by one instead.
         words = {p: i for p, i in plain.items() if SPACE not in p[1:]}
         self.longest = max(map(len, words))
@@ -114,6 +124,10 @@ class PieceModel:
     def _pair_place(key: np.ndarray) -> np.ndarray:
         return (key.view(np.uint64) * _BASE) >> _U(64 - _FILTER_BITS)
 
+    @staticmethod
+    def _neighbour_place(codes: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+        return ((codes[0].astype(np.uint64) << _U(32) | codes[1]) * _BASE) >> _U(64 - _FILTER_BITS)
+
     def _apart(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Whether merging leaves the pieces a and b apart.
 
@@ -167,6 +181,40 @@ class PieceModel:
         used = back.T != -2
         return back.T[used], used.sum(axis=1)
 
+    def _long_words(self, words: list[str]) -> list[np.ndarray]:
+        """Pieces of each word, from blocks that overlap by half."""
+        half = BLOCK // 2
+        begins = [range(0, max(len(word) - half, 1), half) for word in words]
+        blocks = [word[b:b + BLOCK] for word, own in zip(words, begins, strict=True) for b in own]
+        by_length: dict[int, list[int]] = {}
+        for i, block in enumerate(blocks):
+            by_length.setdefault(len(block), []).append(i)
+        found: list[np.ndarray] = [np.zeros(0, np.int32)] * len(blocks)
+        for length, members in by_length.items():
+            ids, counts = self._equal_lengths([blocks[i] for i in members], length)
+            for i, own in zip(members, np.split(ids, np.cumsum(counts)[:-1]), strict=True):
+                found[i] = own
+        ends = np.cumsum([len(own) for own in begins])
+        joined = [self._join_blocks(found[end - len(own):end], half) for end, own in zip(ends, begins, strict=True)]
+        return [self._merged(word) if ids is None else ids for word, ids in zip(words, joined, strict=True)]
+
+    def _merged(self, word: str) -> np.ndarray:
+        return np.array([self.ids.get(p, -1) for p in merge_by_score(word, self.ranks)[0]], np.int32)
+
+    def _join_blocks(self, blocks: list[np.ndarray], half: int) -> np.ndarray | None:
+        """Pieces of a word from those of its blocks, or None if two neighbouring blocks have no piece in common."""
+        parts, start = [], 0
+        places = np.cumsum(self.lengths[blocks[0]]) - self.lengths[blocks[0]]
+        for ids, following in zip(blocks, blocks[1:], strict=False):
+            next_places = np.cumsum(self.lengths[following]) - self.lengths[following]
+            at = np.minimum(np.searchsorted(next_places, places - half), len(following) - 1)
+            common = np.flatnonzero((next_places[at] == places - half) & (following[at] == ids))
+            if not len(common):
+                return None
+            parts.append(ids[start:common[0]])
+            start, places = at[common[0]], next_places
+        return np.concatenate([*parts, blocks[-1][start:]])
+
     def _encode_segments(self, segments: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Piece ids of all segments in some order, where each segment's begin, and how many it has."""
         groups: dict[int, list[int]] = {}
@@ -179,12 +227,17 @@ class PieceModel:
             starts[i], lengths[i] = size, len(ids)
             size += len(ids)
 
+        long = []
         for i, segment in enumerate(segments):
             if SPACE in segment[1:]:
                 merged, _ = merge_by_score(segment, self.ranks)
                 put(i, self._with_bytes(np.array([self.ids.get(p, -1) for p in merged]), "".join(p for p in merged if p not in self.ids)))
+            elif len(segment) > BLOCK:
+                long.append(i)
             else:
                 groups.setdefault(len(segment), []).append(i)
+        for i, ids in zip(long, self._long_words([segments[i] for i in long]) if long else [], strict=True):
+            put(i, self._with_bytes(ids, self._unknown(ids, segments[i])) if (ids < 0).any() else ids)
         for length, members in groups.items():
             ids, counts = self._equal_lengths([segments[i] for i in members], length)
             begins = np.cumsum(counts) - counts
@@ -224,6 +277,9 @@ class PieceModel:
         cut = line.copy()
         cut[0] |= space[0]
         cut[1:] |= (space[1:] & ~space[:-1]) | line[:-1]
+        firsts = offsets[0] + np.flatnonzero((body[offsets[0]:offsets[-1]] & 0xC0) != 0x80)
+        codes = np.frombuffer(body[offsets[0]:offsets[-1]].tobytes().decode().encode("utf-32-le"), np.uint32)
+        cut[firsts[1:][~self.maybe_neighbours[self._neighbour_place((codes[:-1], codes[1:]))]]] = True
         cut[offsets] = True
         cut[:offsets[0]] = False
         cut[offsets[-1]:] = False

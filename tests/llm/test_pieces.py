@@ -27,6 +27,24 @@ def test_pieces_equal_the_librarys(model, model_file, odd_texts):
     assert model.encode(pa.array(texts, pa.string())).to_pylist() == library.encode([t or "" for t in texts])
 
 
+def test_texts_without_spaces_equal_the_librarys(model, model_file):
+    import sentencepiece
+
+    library = sentencepiece.SentencePieceProcessor(model_file=model_file)
+    rng = random.Random(2)
+    texts = ["a" * 3001, "ab" * 500, "漢字" * 300, "𝄞" * 70,
+             *("".join(rng.choice(letters) for _ in range(n)) for letters in ("ab", "aeinrst", "абвгд", "acgtn漢", "的一是不了人我在有他这", "xyz/._-AB01")
+               for n in (pieces.BLOCK, pieces.BLOCK + 1, 2 * pieces.BLOCK, 700, 3000))]
+    assert model.encode(pa.array(texts)).to_pylist() == library.encode(texts)
+
+
+def test_long_words_are_joined_from_blocks(model, monkeypatch):
+    word = "".join(random.Random(3).choice("etaoinshrdlu") for _ in range(2000))
+    whole = model._merged(word).tolist()
+    monkeypatch.setattr(model, "_merged", None)  # only words whose blocks share no piece need it
+    assert model._long_words([word])[0].tolist() == whole
+
+
 def test_decoding_gives_texts_back(table, model, odd_texts):
     encoded = pieces.encode(table(odd_texts), model)
     assert all(r.exact and r.n_pieces == len(r.pieces) for r in encoded.collect())
