@@ -92,12 +92,12 @@ def judge(docs: DataFrame, model: Classifier) -> DataFrame:
         for part, body, offsets in slices(batches):
             found, failed, chance, kept = _judge(body, offsets, model)
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), *(pa.array(found[c], pa.int64()) for c in counts), pa.array(failed), pa.array(chance),
-                 pa.array(kept)], ["doc_id", *counts, "base_failed", "quality", "kept"])
+                [part.column("doc_id"), *(pa.array(found[c], pa.int64()) for c in counts), pa.array(failed), pa.array(kept),
+                 pa.array(chance)], ["doc_id", *counts, "base_failed", "kept", "quality"])
 
     kinds = ", ".join(f"{c} long" for c in counts)
     return map_texts(docs.select(F.col("doc_id").cast("long"), "text"), run,
-                     f"doc_id long, {kinds}, base_failed boolean, quality double, kept boolean")
+                     f"doc_id long, {kinds}, base_failed boolean, kept boolean, quality double")
 
 
 def drop_low_quality(docs: DataFrame, model: Classifier) -> DataFrame:
