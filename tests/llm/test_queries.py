@@ -8,6 +8,7 @@ from zlib import crc32
 
 import pytest
 
+import corpus_pipeline
 from rivulet.llm import queries
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -61,3 +62,68 @@ def test_source_mix_comes_near_its_targets(spark, folder, texts):
     assert Counter((r.doc_id, r.size) for r in rows) == Counter((i, len(WORD.findall(t))) for i, t in texts)
     assert all(r.taken <= 3 * r.size for r in rows)
     assert abs(sum(r.taken for r in rows) / sum(r.size for r in rows) - 1) < 0.05
+
+
+def test_near_duplicates_match_all_pairs(spark, folder, texts):
+    lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    sets, holders, link = defaultdict(set), defaultdict(set), {}
+    for i, text in texts:
+        words = WORD.findall(text.translate(lower))
+        sets[i] |= {tuple(words[k:k + 4]) for k in range(max(len(words) - 3, 1))} if words else set()
+    for i, own in sets.items():
+        link[i] = i
+        for shingle in own:
+            holders[shingle].add(i)
+
+    def root(i):
+        while link[i] != i:
+            i = link[i]
+        return i
+
+    for i, own in sets.items():
+        for j, both in Counter(j for shingle in own for j in holders[shingle] if j < i).items():
+            if 100 * both >= 80 * (len(own) + len(sets[j]) - both):
+                a, b = sorted((root(i), root(j)))
+                link[b] = a
+    rows = queries.near_duplicates(spark, folder).collect()
+    assert {(r.doc_id, r.n_shingles, r.component_id, r.kept) for r in rows} == {(i, len(own), root(i), root(i) == i) for i, own in sets.items()}
+
+
+def test_repeated_passages_match_all_windows(spark, folder, texts):
+    first = {}
+    split = sorted((i, WORD.findall(t)) for i, t in texts)
+    for i, words in split:
+        for k in range(len(words) - 49):
+            first.setdefault(tuple(words[k:k + 50]), i)
+    expected = Counter()
+    for i, words in split:
+        gone = {k + n for k in range(len(words) - 49) if first[tuple(words[k:k + 50])] < i for n in range(50)}
+        kept = " ".join(w for k, w in enumerate(words) if k not in gone)
+        expected[i, len(words), len(gone), sha256(kept.encode()).hexdigest()] += 1
+    rows = queries.repeated_passages(spark, folder).collect()
+    assert Counter((r.doc_id, r.n_words, r.n_removed, r.kept_sha256) for r in rows) == expected
+
+
+def test_license_notices_hold_the_exact_phrases(spark, folder, texts):
+    phrases = [("under the mit license", "mit"), ("apache license version 2", "apache-2"), ("cc by nc", "cc-by-nc")]
+    lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    expected = Counter()
+    for i, text in texts:
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.translate(lower))
+        places = [(k, label) for phrase, label in phrases for k in range(len(words)) if words[k:k + len(phrase.split())] == phrase.split()]
+        starts = [k for k, _ in places]
+        expected[i, len(words), len(places), min(starts, default=None), max(starts, default=None), ",".join(sorted({x for _, x in places}))] += 1
+    rows = queries.license_notices(spark, folder).collect()
+    assert Counter((r.doc_id, r.n_words, r.n_base, r.first_word, r.last_word, r.base_labels) for r in rows) == expected
+    assert all(set(r.base_labels.split(",")) <= {*r.labels.split(","), ""} and 0 <= r.score <= 1 for r in rows)
+
+
+def test_pipeline_stages_only_keep_documents_of_the_stage_before(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    docs = queries.documents(spark, folder)
+    good = corpus_pipeline.keep_good_quality(spark, docs, folder)
+    assert good.columns == docs.columns
+    good_ids = {r.doc_id for r in good.select("doc_id").collect()}
+    rows = corpus_pipeline.run(spark, folder).collect()
+    assert rows and {r.doc_id for r in rows} <= good_ids
+    assert all(r.exact and r.n_pieces == len(r.pieces) for r in rows)
