@@ -127,3 +127,31 @@ def test_pipeline_stages_only_keep_documents_of_the_stage_before(spark):
     rows = corpus_pipeline.run(spark, folder).collect()
     assert rows and {r.doc_id for r in rows} <= good_ids
     assert all(r.exact and r.n_pieces == len(r.pieces) for r in rows)
+
+
+def test_repeated_bytes_match_all_strings(spark, folder, texts):
+    first, split = {}, sorted((i, t.encode()) for i, t in texts)
+    for i, body in split:
+        for k in range(len(body) - 49):
+            first.setdefault(body[k:k + 50], i)
+    expected = Counter()
+    for i, body in split:
+        gone = bytearray(len(body))
+        for k in range(len(body) - 49):
+            if first[body[k:k + 50]] < i:
+                gone[k:k + 50] = b"\x01" * 50
+        kept = bytes(b for b, g in zip(body, gone, strict=True) if not g)
+        expected[i, len(body), sum(gone), len(re.findall(b"\x01+", gone)), sha256(kept).hexdigest()] += 1
+    rows = queries.repeated_bytes(spark, folder).collect()
+    assert Counter((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in rows) == expected
+
+
+def test_shards_hold_equal_numbers_of_rows_without_gaps(spark, folder, texts):
+    rows = queries.shard_assignment(spark, folder).collect()
+    assert Counter((r.doc_id, r.size, r.text_crc32) for r in rows) == Counter((i, len(t.encode()) + 1, crc32(t.encode())) for i, t in texts)
+    slots = defaultdict(list)
+    for r in rows:
+        slots[r.shard].append(r.slot)
+    assert set(slots) == set(range(8)) and {r.law for r in rows} == {"rows"}
+    assert all(sorted(own) == list(range(len(own))) for own in slots.values())
+    assert max(map(len, slots.values())) - min(map(len, slots.values())) <= 1
