@@ -35,6 +35,17 @@ def map_texts(docs: DataFrame, function: Callable, schema: str | StructType) ->
     return docs.mapInArrow(function, schema)
 
 
+def store(rows: DataFrame) -> DataFrame:
+    """Checkpoint rows, and free the disk that the shuffles before took, which Spark else holds for an unknown time."""
+    conf, key = rows.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(key, "false")
+    conf.set(key, "true")
+    try:
+        return rows.select("*").checkpoint()
+    finally:
+        conf.set(key, before)
+
+
 def only_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """Docs without those that wanted (doc_id) lacks, or all if its ids are too many to broadcast.
 

@@ -1,6 +1,7 @@
 import hashlib
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 
@@ -52,6 +53,25 @@ def test_a_phrase_in_most_texts_is_not_sorted_in_one_task(table, monkeypatch):
     assert [found[i] for i in range(len(texts))] == brute_force(texts)
 
 
+def test_texts_with_one_id_are_told_apart(spark):
+    rng = random.Random(8)
+    passage, own = ("".join(rng.choice("abcde é") for _ in range(n)) for n in (80, 200))
+    docs = spark.createDataFrame([(1, passage), (2, "x" * 30 + passage), (2, own), (2, own), (None, passage), (3, passage + own)], "doc_id long, text string")
+    found = sorted((r.doc_id, r.n_bytes, r.n_removed) for r in remove_repeated_bytes(docs).collect())
+    n, m = len(passage.encode()), len(own.encode())
+    assert found == sorted([(1, n, 0), (2, n + 30, n), (2, m, 0), (2, m, 0), (3, n + m, n + m)])
+
+
+def test_texts_without_repeats_leave_little_on_disk(spark, table):
+    """There is a stretch for 14 bytes of text; only those that documents share may be stored."""
+    rng = random.Random(9)
+    texts = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=20_000)) for _ in range(100)]
+    stored = lambda: sum(f.stat().st_size for f in Path(spark.sparkContext.getCheckpointDir().removeprefix("file:")).rglob("part-*"))
+    before = stored()
+    assert remove_repeated_bytes(table(texts)).where("n_removed > 0").count() == 0
+    assert stored() - before < sum(map(len, texts)) / 2
+
+
 def test_suffixes_are_sorted_and_grouped():
     rng = np.random.default_rng(2)
     body = np.tile(rng.integers(97, 99, 90).astype(np.uint8), 5)
