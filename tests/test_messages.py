@@ -125,3 +125,22 @@ def test_approx_distinct_urls_within_bounds(spark, root):
             assert r.approx_urls == r.n
         else:
             assert abs(r.approx_urls - r.n) <= 0.15 * r.n
+
+
+def test_sliding_windows_do_not_multiply_messages(spark, tmp_path):
+    """Messages made up for the test; counts are right, and no message is copied into each of its ten windows before they are counted."""
+    start = pd.Timestamp("2026-03-02 10:00", tz="UTC").to_pydatetime()
+    minutes = [0, 0, 3, 9, 10, 25, 25, 60]
+    rows = [(i, start + pd.Timedelta(minutes=m, seconds=i).to_pytimedelta(), start, None, f'{{"url": "u{i % 2}", "page_score": {i}}}') for i, m in enumerate(minutes)]
+    schema = "msg_id BIGINT, publish_time TIMESTAMP, received_at TIMESTAMP, region STRING, value STRING"
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "review_messages.parquet"))
+    expected = defaultdict(lambda: [0, 0, 0])
+    for i, m in enumerate(minutes):
+        for first in range(m - 9, m + 1):
+            for k, counts in enumerate((True, i > 5, i <= 5)):
+                expected[f"u{i % 2}", _us(start) + first * 60_000_000][k] += counts
+    found = M.rolling_sentiment_per_url(spark, str(tmp_path))
+    micros = found.selectExpr("url", "unix_micros(window_start) AS at", "messages", "positive", "negative").collect()
+    assert len(micros) == len(expected)
+    assert {(r.url, r["at"]): [r.messages, r.positive, r.negative] for r in micros} == expected
+    assert "Expand" not in found._jdf.queryExecution().optimizedPlan().toString()
