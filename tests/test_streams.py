@@ -96,6 +96,14 @@ def test_the_filter_outgrows_its_capacity_and_survives_a_retry(spark, spool, tmp
     assert sorted((r.msg_id, r.value) for r in rows) == [(n, f"message {n}") for n in range(600)]
 
 
+def test_the_filter_stores_blocks_and_not_single_bits(spark, spool, tmp_path):
+    stream = spool([(n, at(10, 0), f"message {n}") for n in range(300)])
+    out = str(tmp_path / "out")
+    sketches.bloom_dedupe(stream, out, str(tmp_path / "checkpoint"), 600).awaitTermination()
+    assert sinks.ParquetTable(spark, f"{out}/messages").read().count() == 300
+    assert sinks.ParquetTable(spark, f"{out}/bits").read().count() == 1
+
+
 def test_a_write_that_was_cut_off_is_not_read(spark, tmp_path):
     table = sinks.ParquetTable(spark, str(tmp_path / "table"))
     table.append(spark.range(3))
