@@ -1,8 +1,8 @@
 """SentencePiece encoding and decoding with a batched Viterbi search in numpy.
 
 Texts are cut where no piece can cross: before spaces, around line ends, and between characters that no piece
-holds side by side, which keeps segments short in scripts without spaces too. Distinct segments of equal
-length advance together, one character at a time. At each position the hashes of all substrings that
+holds side by side, which keeps segments short in scripts without spaces too. Distinct segments
+advance together, one character at a time. At each position the hashes of all substrings that
 end there are looked up among the sorted piece keys, and the best piece's length is kept as the way back.
 
 The models read here are of the BPE kind, for which the highest sum of scores is not what the SentencePiece
@@ -15,7 +15,7 @@ common, as in long runs of one letter, the word is merged as a whole.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,8 @@ _U = np.uint64
 _BASE = _U(0x9E3779B97F4A7C15)
 _FILTER_BITS = 20
 BLOCK = 32  # characters of a longer word that are searched at once
+TOGETHER = 1 << 14  # words that are searched at once
+SEEN_BYTES = 8 << 20  # what a task remembers of earlier texts
 SPACE = "▁"
 
 
@@ -58,6 +60,31 @@ def merge_by_score(text: str, ranks: dict[str, int]) -> tuple[list[str], int]:
     return [p for p in parts if p is not None], left
 
 
+class SeenSegments:
+    """Segments of earlier texts and their pieces, so that a task searches a word once and not in every slice."""
+
+    def __init__(self):
+        self.forget()
+
+    def forget(self) -> None:
+        self.segments = pa.array([], pa.large_string())
+        self.ids, self.starts, self.lengths = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def places(self, segments: pa.Array, encode: Callable) -> np.ndarray:
+        """Where each of some distinct segments stands in starts and lengths; new ones are encoded and added."""
+        if self.segments.nbytes + self.ids.nbytes > SEEN_BYTES:
+            self.forget()
+        places = pc.fill_null(pc.index_in(segments, value_set=self.segments), -1).to_numpy().astype(np.int64)
+        new = places < 0
+        fresh = segments.filter(pa.array(new))
+        ids, starts, lengths = encode(pc.replace_substring(fresh, " ", SPACE).to_pylist())
+        places[new] = len(self.segments) + np.arange(len(fresh))
+        self.segments = pa.concat_arrays([self.segments, fresh])
+        self.starts, self.lengths = np.append(self.starts, starts + len(self.ids)), np.append(self.lengths, lengths)
+        self.ids = np.append(self.ids, ids)
+        return places
+
+
 class PieceModel:
     """The pieces of a BPE model with byte fallback, ready to be sent to tasks."""
 
@@ -152,28 +179,41 @@ class PieceModel:
             a, b = np.where(left_later, self.last[a[go]], a[go]), np.where(left_later, b[go], self.first[b[go]])
         return apart
 
-    def _equal_lengths(self, words: list[str], length: int) -> tuple[np.ndarray, np.ndarray]:
-        """Pieces of words of one length, end to end, and how many each has. -1 stands for a character without a piece."""
+    def _search(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Pieces of words in some order, where each word's begin, and how many it has. -1 stands for a character without a piece."""
+        sizes = np.array([len(word) for word in words], np.int64)
+        order = np.argsort(-sizes, kind="stable")
+        parts, counts = [np.zeros(0, np.int32)], np.zeros(len(words), np.int64)
+        for at in range(0, len(words), TOGETHER):
+            some = order[at:at + TOGETHER]
+            ids, counts[some] = self._advance([words[i] for i in some], sizes[some])
+            parts.append(ids)
+        starts = np.zeros(len(words), np.int64)
+        starts[order] = np.cumsum(counts[order]) - counts[order]
+        return np.concatenate(parts), starts, counts
+
+    def _advance(self, words: list[str], sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pieces of words, longest word first, end to end, and how many each has."""
+        length = int(sizes[0])
         codes = np.array(words, f"U{length}").view(np.uint32).reshape(len(words), length)
         sums = np.zeros((length + 1, len(words)), np.uint64)
         for i in range(length):
             sums[i + 1] = sums[i] * _BASE + codes[:, i] + _U(1)
-        powers = np.multiply.accumulate(np.full(self.longest + 1, _BASE, np.uint64)) * _U(pow(int(_BASE), -1, 1 << 64))
+        powers = np.multiply.accumulate(np.full((self.longest, 1), _BASE, np.uint64))
         piece = np.full((length + 1, len(words)), -1, np.int32)
         step = np.ones((length + 1, len(words)), np.int16)
         for end in range(1, length + 1):
-            for n in range(1, min(end, self.longest) + 1):
-                key = sums[end] - sums[end - n] * powers[n]
-                row = np.flatnonzero(self.maybe[key >> _U(64 - _FILTER_BITS)])
-                found = np.minimum(np.searchsorted(self.keys, key[row]), len(self.keys) - 1)
-                hit = self.keys[found] == key[row]
-                row, ids = row[hit], self.key_ids[found[hit]]
-                if end > n:
-                    open_edge = self._apart(piece[end - n, row], ids)
-                    row, ids = row[open_edge], ids[open_edge]
-                piece[end, row], step[end, row] = ids, n
-        back, row = np.full((length, len(words)), -2, np.int32), np.arange(len(words))
-        end = np.full(len(words), length)
+            going = np.searchsorted(-sizes, -end, "right")
+            most = min(end, self.longest)
+            keys = sums[end, :going] - sums[end - most:end, :going][::-1] * powers[:most]
+            n, row = np.nonzero(self.maybe[keys >> _U(64 - _FILTER_BITS)])
+            key, n = keys[n, row], n + 1
+            found = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+            hit = self.keys[found] == key
+            n, row, ids = n[hit], row[hit], self.key_ids[found[hit]]
+            open_edge = self._apart(piece[end - n, row], ids)
+            piece[end, row[open_edge]], step[end, row[open_edge]] = ids[open_edge], n[open_edge]
+        back, row, end = np.full((length, len(words)), -2, np.int32), np.arange(len(words)), sizes
         while len(row):
             back[end - 1, row] = piece[end, row]
             end = end - step[end, row]
@@ -185,15 +225,8 @@ class PieceModel:
         """Pieces of each word, from blocks that overlap by half."""
         half = BLOCK // 2
         begins = [range(0, max(len(word) - half, 1), half) for word in words]
-        blocks = [word[b:b + BLOCK] for word, own in zip(words, begins, strict=True) for b in own]
-        by_length: dict[int, list[int]] = {}
-        for i, block in enumerate(blocks):
-            by_length.setdefault(len(block), []).append(i)
-        found: list[np.ndarray] = [np.zeros(0, np.int32)] * len(blocks)
-        for length, members in by_length.items():
-            ids, counts = self._equal_lengths([blocks[i] for i in members], length)
-            for i, own in zip(members, np.split(ids, np.cumsum(counts)[:-1]), strict=True):
-                found[i] = own
+        ids, starts, counts = self._search([word[b:b + BLOCK] for word, own in zip(words, begins, strict=True) for b in own])
+        found = [ids[start:start + count] for start, count in zip(starts, counts, strict=True)]
         ends = np.cumsum([len(own) for own in begins])
         joined = [self._join_blocks(found[end - len(own):end], half) for end, own in zip(ends, begins, strict=True)]
         return [self._merged(word) if ids is None else ids for word, ids in zip(words, joined, strict=True)]
@@ -217,7 +250,6 @@ class PieceModel:
 
     def _encode_segments(self, segments: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Piece ids of all segments in some order, where each segment's begin, and how many it has."""
-        groups: dict[int, list[int]] = {}
         parts, size = [np.zeros(0, np.int32)], 0
         starts, lengths = np.zeros(len(segments), np.int64), np.zeros(len(segments), np.int64)
 
@@ -227,7 +259,7 @@ class PieceModel:
             starts[i], lengths[i] = size, len(ids)
             size += len(ids)
 
-        long = []
+        short, long = [], []
         for i, segment in enumerate(segments):
             if SPACE in segment[1:]:
                 merged, _ = merge_by_score(segment, self.ranks)
@@ -235,18 +267,17 @@ class PieceModel:
             elif len(segment) > BLOCK:
                 long.append(i)
             else:
-                groups.setdefault(len(segment), []).append(i)
+                short.append(i)
         for i, ids in zip(long, self._long_words([segments[i] for i in long]) if long else [], strict=True):
             put(i, self._with_bytes(ids, self._unknown(ids, segments[i])) if (ids < 0).any() else ids)
-        for length, members in groups.items():
-            ids, counts = self._equal_lengths([segments[i] for i in members], length)
-            begins = np.cumsum(counts) - counts
-            parts.append(ids)
-            starts[members], lengths[members] = size + begins, counts
-            size += len(ids)
-            for k in np.unique(np.repeat(np.arange(len(members)), counts)[ids < 0]):
-                own = ids[begins[k]:begins[k] + counts[k]]
-                put(members[k], self._with_bytes(own, self._unknown(own, segments[members[k]])))
+        ids, begins, counts = self._search([segments[i] for i in short])
+        parts.append(ids)
+        starts[short], lengths[short] = size + begins, counts
+        size += len(ids)
+        order = np.argsort(begins, kind="stable")
+        for k in np.unique(np.repeat(order, counts[order])[ids < 0]):
+            own = ids[begins[k]:begins[k] + counts[k]]
+            put(short[k], self._with_bytes(own, self._unknown(own, segments[short[k]])))
         return np.concatenate(parts), starts, lengths
 
     def _unknown(self, ids: np.ndarray, segment: str) -> str:
@@ -265,8 +296,12 @@ class PieceModel:
         characters = iter(unknown)
         return np.array([x for i in ids for x in ([i] if i >= 0 else self.bytes[list(next(characters).encode())])], np.int32)
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """Piece ids of every text, as the SentencePiece library gives them; null and empty texts have none."""
+    def encode(self, texts: pa.Array, seen: SeenSegments | None = None) -> pa.ListArray:
+        """Piece ids of every text, as the SentencePiece library gives them; null and empty texts have none.
+
+        seen: what earlier calls have learnt, for texts that come in slices.
+        """
+        seen = seen or SeenSegments()
         texts = pc.replace_substring(pc.fill_null(texts, "").cast(pa.large_string()), SPACE, " ")
         none = pa.scalar("", pa.large_string())
         texts = pc.if_else(pc.equal(texts, none), none, pc.binary_join_element_wise(none, texts, pa.scalar(" ", pa.large_string())))
@@ -286,12 +321,10 @@ class PieceModel:
         edges = np.append(np.flatnonzero(cut), offsets[-1])
         segments = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges.astype(np.int64)), texts.buffers()[2])
         coded = segments.dictionary_encode()
-        known = pc.replace_substring(coded.dictionary, " ", SPACE).to_pylist()
-        ids, starts, lengths = self._encode_segments(known)
-        which = coded.indices.to_numpy()
-        lengths = lengths[which]
+        which = seen.places(coded.dictionary, self._encode_segments)[coded.indices.to_numpy()]
+        lengths = seen.lengths[which]
         ends = np.concatenate([[0], np.cumsum(lengths)])
-        flat = ids[np.repeat(starts[which] - ends[:-1], lengths) + np.arange(ends[-1])]
+        flat = seen.ids[np.repeat(seen.starts[which] - ends[:-1], lengths) + np.arange(ends[-1])]
         return pa.ListArray.from_arrays(ends[np.searchsorted(edges, offsets)].astype(np.int32), flat.astype(np.int32))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
@@ -315,9 +348,10 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     repeated rows stay repeated.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = SeenSegments()
         for batch, _, _ in slices(batches):
             texts = batch.column("text")
-            pieces = model.encode(texts)
+            pieces = model.encode(texts, seen)
             exact = pc.equal(model.decode(pieces), pc.fill_null(texts, ""))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pieces, pc.list_value_length(pieces), exact], ["doc_id", "pieces", "n_pieces", "exact"])

@@ -56,3 +56,16 @@ def test_decoding_gives_texts_back(table, model, odd_texts):
 def test_broken_bytes_and_null_lists(model):
     lists = pa.array([None, [], [int(model.bytes[0xE6])], [int(model.bytes[0x20]), int(model.bytes[0x41])]], pa.list_(pa.int32()))
     assert model.decode(lists).to_pylist() == ["", "", "", "A"]
+
+
+def test_words_are_searched_once_and_together(model, monkeypatch):
+    searched = []
+    advance = model._advance
+    monkeypatch.setattr(model, "_advance", lambda words, sizes: searched.append(words) or advance(words, sizes))
+    seen = pieces.SeenSegments()
+    first, second = pa.array(["the river runs to the sea", None]), pa.array(["the sea runs", "a river of stars"])
+    found = [model.encode(texts, seen).to_pylist() for texts in (first, second)]
+    assert [len(words) for words in searched] == [5, 3]
+    assert found == [model.encode(texts).to_pylist() for texts in (first, second)]
+    monkeypatch.setattr(pieces, "SEEN_BYTES", 0)
+    assert model.encode(first, seen).to_pylist() == found[0] and len(seen.segments) == 5
