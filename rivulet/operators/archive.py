@@ -98,7 +98,9 @@ class Archive:
         A run that is cut off may have added some of them; whoever adds what is missing can just run again.
         """
         out = rows.select(F.unix_millis("window_start").alias("window_start_ms"), F.lit(uuid.uuid4().hex).alias("added"), "line")
-        out.repartition("window_start_ms").write.mode("append").partitionBy("window_start_ms", "added").text(self.folder)
+        # With a number of its own, Spark does not merge the tasks: few bytes may still be thousands of files.
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        out.repartition(tasks, "window_start_ms").write.mode("append").partitionBy("window_start_ms", "added").text(self.folder)
 
     def compact(self, target_bytes: int = TARGET_BYTES) -> bool:
         """Merge the files of each day that has more of them than its text needs; returns whether there were any.

@@ -132,3 +132,16 @@ def test_broken_containers(text):
 ])
 def test_repairs(text, expected):
     assert judge_repaired(text) == expected
+
+
+def test_payloads_are_judged_once_per_row(spark):
+    from rivulet.functions.judging import with_verdict_columns
+
+    values = ['{"url":"a","page_score":7}', '{ "page_score" : -2 ,\n"url":"é"}', '{"url":"a","page_score":2147483648}', "{url: b, page_score: '3'}",
+              "\x1f5\x1fa", "", None]
+    judged = with_verdict_columns(spark.createDataFrame([(v,) for v in values], "value STRING"), "value")
+    assert [tuple(r)[1:] for r in judged.collect()] == [judge(v) for v in values]
+    valid = judged.where("reason IS NULL")
+    plan = valid._jdf.queryExecution().executedPlan().toString()
+    assert plan.lower().count("regexp_replace(") == 1 and plan.count("ArrowEvalPython") == 1 and "RLIKE" not in plan
+    assert valid.count() == 3
