@@ -52,6 +52,14 @@ def test_redeliveries_count_once_and_old_messages_stay(spark, spool, tmp_path):
     assert sorted(r.msg_id for r in rows) == [1, 2, 3]
 
 
+def test_each_message_is_looked_up_once(spark, spool, tmp_path):
+    stream = spool([(n, at(10, 0), GOOD) for n in range(100)])
+    query = jobs.stream_to_table(stream, str(tmp_path / "table"), str(tmp_path / "checkpoint"))
+    jobs.await_drained(query)
+    lookups = [state.customMetrics["rocksdbGetCount"] for progress in query.recentProgress for state in progress.stateOperators]
+    assert sum(lookups) == 100
+
+
 def run_broken_then_again(monkeypatch, start, method, folder):
     """Run a stream whose first write to a folder breaks off when it is done, then restart it."""
     whole = getattr(sinks.ParquetTable, method)
